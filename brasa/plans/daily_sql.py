@@ -23,13 +23,21 @@ HAVERSINE_SQL = """2 * 6371 * asin(sqrt(least(1.0,
       * pow(sin(radians(d.Longitude - r.Longitude) / 2), 2))))"""
 
 
-def repair_ctes(per_file: bool = False) -> str:
-    """CTEs valid_rows, recips, cand, nearest, matched, repaired, det_off/literal/strict."""
+def repair_ctes(per_file: bool = False, source_cte: str | None = None) -> str:
+    """CTEs valid_rows, recips, cand, nearest, matched, repaired, det_off/literal/strict.
+
+    ``source_cte`` (``name AS (...)``) replaces the landed lines read by the typing CTE.
+    """
+    typed_cte = TYPED_CTE_SQL
+    if source_cte:
+        name = source_cte.split()[0]
+        typed_cte = typed_cte.replace("FROM hotspots", f"FROM {name}", 1).replace(
+            "WITH ", f"WITH {source_cte},", 1)
     same_file = " AND r.source_file = d.source_file" if per_file else ""
     fill = ", ".join(
         f"CASE WHEN r.{m} = -999 THEN m.d_{m} ELSE r.{m} END AS {m}"
         for m in ["DiaSemChuva", "Precipitacao", "RiscoFogo", "FRP"])
-    return TYPED_CTE_SQL + f""",
+    return typed_cte + f""",
 valid_rows AS (SELECT * FROM typed_d WHERE valid),
 recips AS (SELECT * FROM typed_d WHERE NOT valid),
 cand AS (
@@ -76,10 +84,11 @@ RISK_SQL = ("CASE WHEN FRP < 100 THEN 'Baixo' WHEN FRP < 500 THEN 'Médio' "
             "WHEN FRP >= 500 THEN 'Alto' END")
 
 
-def daily_ctes(mode: str = "strict", per_file: bool = False) -> str:
+def daily_ctes(mode: str = "strict", per_file: bool = False,
+               source_cte: str | None = None) -> str:
     """Repair CTEs plus ``daily`` (the daily table of a mode, with Categoria_Risco)."""
     keys = (["source_file"] if per_file else []) + ["Data", "Municipio"]
-    return repair_ctes(per_file) + f""",
+    return repair_ctes(per_file, source_cte) + f""",
 daily_raw AS ({rollup_sql('det_' + mode, keys)}),
 daily AS (SELECT *, {RISK_SQL} AS Categoria_Risco FROM daily_raw)"""
 
