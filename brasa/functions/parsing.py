@@ -35,11 +35,9 @@ def blank_to_null(c: str | Column) -> Column:
 
 def decimal_or_null(c: str | Column) -> Column:
     """Double value of a decimal number written as text, else NULL."""
-    c = _col(c)
-    return F.when(
-        c.rlike(DECIMAL_PATTERN),
-        F.regexp_extract(c, DECIMAL_PATTERN, 1).try_cast("double"),
-    )
+    # One regex pass: the group is empty exactly when the text does not match.
+    number = F.regexp_extract(_col(c), DECIMAL_PATTERN, 1)
+    return F.when(number != F.lit(""), number.try_cast("double"))
 
 
 def whole_number_or_null(c: str | Column) -> Column:

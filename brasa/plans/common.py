@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brasa.operators.repair import repaired_detections
 from brasa.operators.rollup import daily_rollup, with_risk_category
 from brasa.schema import DAILY_KEYS
+from brasa.sinks import spread, stage_table
 from brasa.sources.detections import read_table, typed_detections
 
 
@@ -26,6 +27,12 @@ def typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_detections(hotspots(spark, tables_dir))
 
 
+def staged_typed(lines: DataFrame) -> DataFrame:
+    """Typed detections of landed lines, parsed once and stored for jobs that read
+    them in several branches (every repair mode but ``off``)."""
+    return stage_table(typed_detections(spread(lines)), "typed_detections")
+
+
 def daily_from_typed(typed_df: DataFrame, mode: str = "strict",
                      scope: list[str] | None = None, risk: bool = True) -> DataFrame:
     """Daily table (with risk class) of typed detections under a repair mode.
@@ -41,4 +48,6 @@ def daily_from_typed(typed_df: DataFrame, mode: str = "strict",
 
 def daily_table(spark: SparkSession, tables_dir: str, mode: str = "strict",
                 scope: list[str] | None = None, risk: bool = True) -> DataFrame:
-    return daily_from_typed(typed(spark, tables_dir), mode, scope, risk)
+    lines = hotspots(spark, tables_dir)
+    t = typed_detections(lines) if mode == "off" else staged_typed(lines)
+    return daily_from_typed(t, mode, scope, risk)

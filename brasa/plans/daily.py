@@ -14,7 +14,7 @@ from brasa.operators.rollup import (
     namesake_municipalities as _namesakes,
     with_risk_category,
 )
-from brasa.plans.common import daily_from_typed, daily_table, typed
+from brasa.plans.common import daily_from_typed, daily_table, hotspots, staged_typed, typed
 from brasa.plans.daily_sql import RISK_SQL, daily_ctes, feature_select, repair_ctes, rollup_sql
 
 _DAILY_COLS = "Data, Municipio, FRP, RiscoFogo, DiaSemChuva, Precipitacao, Latitude, Longitude"
@@ -133,7 +133,7 @@ def risk_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repair_mode_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily rows with risk class under the three repair modes, side by side."""
-    t = typed(spark, tables_dir)
+    t = staged_typed(hotspots(spark, tables_dir))
     parts = [daily_from_typed(t, mode).select(F.lit(mode).alias("mode"), "*")
              for mode in ("off", "literal", "strict")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -142,7 +142,7 @@ def repair_mode_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_rollup_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict daily rollup keyed by state too, so namesakes in two states stay apart."""
     from brasa.operators.repair import repaired_detections
-    rows = repaired_detections(typed(spark, tables_dir), mode="strict")
+    rows = repaired_detections(staged_typed(hotspots(spark, tables_dir)), mode="strict")
     daily = _daily_rollup(rows, ["Data", "Estado", "Municipio"])
     return with_risk_category(daily)
 

@@ -83,3 +83,27 @@ def read_jdbc(spark: SparkSession, url: str, name: str, partition_column: str,
     return spark.read.jdbc(url, name, column=partition_column, lowerBound=lower,
                            upperBound=upper, numPartitions=partitions,
                            properties=properties or {})
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """``table`` spread over all cores when it arrives in fewer splits than that (one
+    large file in one row group, say), so per-row work after it is not done by one
+    task. Inputs of many splits, the normal case at scale, pass unchanged."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+
+
+def stage_table(table: DataFrame, name: str) -> DataFrame:
+    """Write ``table`` as a Parquet table in a fresh folder under the shared checkpoint
+    root and return it read back.
+
+    Jobs that read one input in several branches (the repair reads detections as
+    donors, recipients and survivors) stage it once: the parse runs a single time,
+    each branch then reads only its columns, and the lineage is cut so a lost
+    executor costs a re-read rather than a re-parse.
+    """
+    from brasa.session import fresh_path
+
+    path = fresh_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
