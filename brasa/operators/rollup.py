@@ -18,22 +18,43 @@ def _unmasked(c: str, sentinel: float) -> F.Column:
     return F.when(F.col(c) != F.lit(sentinel), F.col(c))
 
 
+# Decimal places kept when summing: readings carry at most a few decimals.
+EXACT_SCALE = 9
+
+
+def exact_sum(x: F.Column, scale: int = EXACT_SCALE) -> F.Column:
+    """Sum of doubles that does not depend on the order rows arrive in.
+
+    Values are summed as DECIMAL(38, ``scale``), exactly, and the total is turned
+    into a double once, so every run and every retried task gives the same bits.
+    A value too large for the decimal makes the group fall back to the double sum.
+    """
+    d = x.try_cast(f"decimal(38,{scale})")
+    return F.when(F.count(d) == F.count(x), F.sum(d).cast("double")).otherwise(F.sum(x))
+
+
+def exact_mean(x: F.Column, scale: int = EXACT_SCALE) -> F.Column:
+    """Mean as ``exact_sum / count``: independent of row order, like ``exact_sum``."""
+    return exact_sum(x, scale) / F.count(x)
+
+
 def daily_rollup(detections: DataFrame, keys: list[str] = DAILY_KEYS,
                  sentinel: float = SENTINEL) -> DataFrame:
     """One row per key group of detections.
 
     ``FRP`` is the plain sum (0 when no value), ``RiscoFogo`` and ``Precipitacao``
     the means and ``DiaSemChuva`` the maximum of values other than -999, the
-    coordinates their means. Groups with a NULL key or any NULL result are dropped.
+    coordinates their means. Sums and means are order-independent (``exact_sum``),
+    so equal inputs always give bit-equal daily values and ties stay ties. Groups with a NULL key or any NULL result are dropped.
     """
     keys = list(keys)
     rolled = detections.groupBy(*keys).agg(
-        F.coalesce(F.sum("FRP"), F.lit(0.0)).alias("FRP"),
-        F.avg(_unmasked("RiscoFogo", sentinel)).alias("RiscoFogo"),
+        F.coalesce(exact_sum(F.col("FRP")), F.lit(0.0)).alias("FRP"),
+        exact_mean(_unmasked("RiscoFogo", sentinel)).alias("RiscoFogo"),
         F.max(_unmasked("DiaSemChuva", sentinel)).alias("DiaSemChuva"),
-        F.avg(_unmasked("Precipitacao", sentinel)).alias("Precipitacao"),
-        F.avg("Latitude").alias("Latitude"),
-        F.avg("Longitude").alias("Longitude"),
+        exact_mean(_unmasked("Precipitacao", sentinel)).alias("Precipitacao"),
+        exact_mean(F.col("Latitude")).alias("Latitude"),
+        exact_mean(F.col("Longitude")).alias("Longitude"),
     )
     return rolled.dropna(how="any")
 

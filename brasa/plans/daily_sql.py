@@ -66,17 +66,25 @@ det_literal AS (SELECT {_COLS} FROM valid_rows UNION ALL SELECT {_COLS} FROM lit
 det_strict AS (SELECT {_COLS} FROM valid_rows UNION ALL SELECT {_COLS} FROM strict_rep)"""
 
 
+def _exact_sum(x: str) -> str:
+    return f"CAST(sum(CAST({x} AS DECIMAL(38, 9))) AS DOUBLE)"
+
+
+def _exact_mean(x: str) -> str:
+    return f"({_exact_sum(x)} / count({x}))"
+
+
 def rollup_sql(source: str, keys: list[str]) -> str:
     """The daily aggregation rule over a detection CTE, as one SELECT."""
     k = ", ".join(keys)
     notnull = " AND ".join(f"{c} IS NOT NULL" for c in keys + [
         "FRP", "RiscoFogo", "DiaSemChuva", "Precipitacao", "Latitude", "Longitude"])
     return f"""SELECT * FROM (
-  SELECT {k}, coalesce(sum(FRP), 0) AS FRP,
-         avg(CASE WHEN RiscoFogo <> -999 THEN RiscoFogo END) AS RiscoFogo,
+  SELECT {k}, coalesce({_exact_sum("FRP")}, 0) AS FRP,
+         {_exact_mean("CASE WHEN RiscoFogo <> -999 THEN RiscoFogo END")} AS RiscoFogo,
          max(CASE WHEN DiaSemChuva <> -999 THEN DiaSemChuva END) AS DiaSemChuva,
-         avg(CASE WHEN Precipitacao <> -999 THEN Precipitacao END) AS Precipitacao,
-         avg(Latitude) AS Latitude, avg(Longitude) AS Longitude
+         {_exact_mean("CASE WHEN Precipitacao <> -999 THEN Precipitacao END")} AS Precipitacao,
+         {_exact_mean("Latitude")} AS Latitude, {_exact_mean("Longitude")} AS Longitude
   FROM {source} GROUP BY {k}) WHERE {notnull}"""
 
 
