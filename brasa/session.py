@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session clock (timestamps are wall-clock
 # values without zone), adaptive execution for skewed joins and small shuffles.
@@ -29,11 +30,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Intermediate tables, model files and stream progress are written under it, so
     that they survive the loss of any executor.
+    On a local master with no folder set, a new scratch folder is made and set,
+    as single-machine runs and tests need; a cluster must name its own.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+        if path:
+            sc.setCheckpointDir(path)
+    if not path and sc.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="brasa-checkpoint-")
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
@@ -43,3 +52,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/brasa/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared checkpoint folder (eagerly), so later reads
+    start from stored rows and a lost executor costs a re-read, not a re-run."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
