@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # optional white space: 12, -5.12345, .5, 1e-3. NaN, Infinity, hex and suffixed
 # literals, which a bare cast would accept, do not match.
 DECIMAL_PATTERN = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
+# The characters such a number may contain: digits, sign, point, exponent, white space.
+NUMBER_CHARS = "0123456789+-.eE \t\n\r\f\x0b"
 
 # Accepted detection time layouts (whole text): yyyy/MM/dd HH:mm:ss,
 # yyyy-MM-dd HH:mm:ss and yyyy-MM-ddTHH:mm:ss.
@@ -35,9 +37,12 @@ def blank_to_null(c: str | Column) -> Column:
 
 def decimal_or_null(c: str | Column) -> Column:
     """Double value of a decimal number written as text, else NULL."""
-    # One regex pass: the group is empty exactly when the text does not match.
-    number = F.regexp_extract(_col(c), DECIMAL_PATTERN, 1)
-    return F.when(number != F.lit(""), number.try_cast("double"))
+    # Equivalent to DECIMAL_PATTERN without a regex: only digits, sign, point,
+    # exponent and white space may appear, so the letters a bare cast would accept
+    # (NaN, Infinity, 1d, hex) are out, and the cast rejects any other misplacement.
+    c = _col(c)
+    only_number_chars = F.translate(c, NUMBER_CHARS, "") == F.lit("")
+    return F.when(only_number_chars, c.try_cast("double"))
 
 
 def whole_number_or_null(c: str | Column) -> Column:

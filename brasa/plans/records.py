@@ -7,12 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from brasa.operators import records as rec
-from brasa.plans.common import daily_from_typed, hotspots, record_actions
+from brasa.plans.common import daily_from_typed, hotspots, record_actions, staged_typed
 from brasa.plans.daily_sql import daily_ctes
 from brasa.schema import AUDIT_COLUMNS, RAW_TEXT_SCHEMA
 from brasa.session import fresh_path
 from brasa.sinks import write_snapshot
-from brasa.sources.detections import typed_detections
 
 # Actor and time of the initial load that creates the audited records.
 LOAD_ACTOR = "carga_inicial"
@@ -118,5 +117,5 @@ def active_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The strict daily table computed only from records that are not soft-deleted."""
     lines = hotspots(spark, tables_dir).join(
         rec.deleted_keys(record_actions(spark, tables_dir)), "row_id", "left_anti")
-    return daily_from_typed(typed_detections(lines))
+    return daily_from_typed(staged_typed(lines))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brasa.operators import repair as ops
 from brasa.operators.quality import validity_split
-from brasa.plans.common import typed
+from brasa.plans.common import hotspots, staged_typed
 from brasa.plans.daily_sql import repair_ctes
 
 _REPAIRED_COLS = ("row_id, source_file, line_no, DataHora, Data, Satelite, Pais, Estado, "
@@ -30,7 +30,8 @@ UNION ALL SELECT row_id, 'repaired' FROM literal_rep"""
 
 
 def _split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return validity_split(typed(spark, tables_dir))
+    # Donors and recipients both come from one staged parse of the lines.
+    return validity_split(staged_typed(hotspots(spark, tables_dir)))
 
 
 def donor_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -199,3 +199,20 @@ def test_occurrence_rows_use_the_latest_earlier_daily_row(spark):
         last = 0 if i <= 3 else 3
         assert r.days_since == i - last
         assert r.last_RiscoFogo == (1.0 if last == 0 else 2.0)
+
+
+def test_number_parsing_agrees_with_the_decimal_pattern_on_random_text(spark):
+    import re
+
+    from brasa.functions.parsing import DECIMAL_PATTERN
+
+    rnd = random.Random(5)
+    alphabet = list("0123456789+-.eE \t") + ["d", "f", "x", "N", "a", "I", "\x01", "_", ","]
+    texts = sorted({"".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 6)))
+                    for _ in range(5000)})
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: r.x for r in df.select("t", decimal_or_null("t").alias("x")).collect()}
+    pattern = re.compile(DECIMAL_PATTERN.replace(r"\s", r"[ \t\n\r\f\x0b]"), re.ASCII)
+    for t in texts:
+        m = pattern.match(t)
+        assert got[t] == (float(m.group(1)) if m else None), repr(t)
