@@ -13,6 +13,10 @@ latitude follows from the radius; the cell width in longitude is widened by the
 largest latitude in the data (a lazy scalar subquery), and cells wrap around the
 antimeridian, so the search is exact anywhere on the sphere.
 
+Both sides are first reduced to distinct positions per scope key (for donors, the
+co-located donor that would win a tie), so a swarm of detections on the same
+sensor pixels costs one pair per pair of positions.
+
 For the unbounded "nearest whatever the distance" question the search widens
 ring by ring (5, 50, 500 km by default). Only recipients still without a donor go
 on to the next ring, and only those left after the last ring are paired with all
@@ -100,10 +104,20 @@ def _narrow_donors(donors: DataFrame, scope: list[str]) -> DataFrame:
                     *[F.col(m).alias(f"d_{m}") for m in MEASURES])
 
 
-def _best(pairs: DataFrame) -> DataFrame:
-    """Nearest donor per recipient; ties go to the smallest source_file, then line_no."""
-    best = pairs.groupBy("recipient_row_id").agg(F.min(F.struct(*_DONOR_FIELDS)).alias("b"))
-    return best.select("recipient_row_id", *[F.col(f"b.{f}").alias(f) for f in _DONOR_FIELDS])
+def _donor_positions(don: DataFrame, scope: list[str]) -> DataFrame:
+    """One donor per scope key and distinct position: the one that wins any tie
+    (smallest source_file, then line_no). Co-located donors are equally far from
+    every recipient, so the others can never be chosen."""
+    winner = ["d_source_file", "d_line_no", "donor_row_id"] + [f"d_{m}" for m in MEASURES]
+    best = don.groupBy(*scope, "d_lat", "d_lon").agg(F.min(F.struct(*winner)).alias("w"))
+    return best.select(*scope, "d_lat", "d_lon", *[F.col(f"w.{f}").alias(f) for f in winner])
+
+
+def _best(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """Nearest donor per recipient position; ties go to the smallest source_file,
+    then line_no."""
+    best = pairs.groupBy(*keys).agg(F.min(F.struct(*_DONOR_FIELDS)).alias("b"))
+    return best.select(*keys, *[F.col(f"b.{f}").alias(f) for f in _DONOR_FIELDS])
 
 
 def _pairs(rec: DataFrame, don: DataFrame, scope: list[str]) -> DataFrame:
@@ -113,7 +127,7 @@ def _pairs(rec: DataFrame, don: DataFrame, scope: list[str]) -> DataFrame:
 
 def _ring_search(rec: DataFrame, don: DataFrame, scope: list[str], radius_km: float,
                  max_abs_lat: Column) -> DataFrame:
-    """Nearest donor within ``radius_km`` for recipients that have one."""
+    """Nearest donor within ``radius_km`` for recipient positions that have one."""
     n_lon = _lon_cells(max_abs_lat, radius_km)
     r_row, r_col = _cell(F.col("r_lat"), F.col("r_lon"), n_lon, radius_km)
     d_row, d_col = _cell(F.col("d_lat"), F.col("d_lon"), n_lon, radius_km)
@@ -124,7 +138,11 @@ def _ring_search(rec: DataFrame, don: DataFrame, scope: list[str], radius_km: fl
     )
     don_cells = don.withColumn("_row", d_row).withColumn("_col", d_col)
     pairs = _pairs(rec_cells, don_cells, scope + ["_row", "_col"])
-    return _best(pairs.filter(F.col("km") <= F.lit(float(radius_km))))
+    return _best(pairs.filter(F.col("km") <= F.lit(float(radius_km))), _positions(scope))
+
+
+def _positions(scope: list[str]) -> list[str]:
+    return scope + ["r_lat", "r_lon"]
 
 
 def nearest_donors(donors: DataFrame, recipients: DataFrame, scope: list[str] = DAILY_KEYS,
@@ -138,19 +156,27 @@ def nearest_donors(donors: DataFrame, recipients: DataFrame, scope: list[str] =
     ``d_source_file``, ``d_line_no`` and measures ``d_<measure>``.
     """
     scope = list(scope)
+    keys = _positions(scope)
     rec = _narrow_recipients(recipients, scope)
-    don = _narrow_donors(donors, scope)
+    # The search runs on distinct positions: co-located recipients share their
+    # nearest donor, and only one donor per position can win. Pairs are then bounded
+    # by how densely positions can lie around a point, not by how many detections
+    # a busy municipality-day holds.
+    rec_pos = rec.select(*keys).distinct()
+    don = _donor_positions(_narrow_donors(donors, scope), scope)
     max_abs_lat = don.select(F.max(F.abs("d_lat"))).scalar()
     if within_km is not None:
-        return _ring_search(rec, don, scope, within_km, max_abs_lat)
-    found = None
-    rest = rec
-    for radius in sorted(rings_km):
-        ring = _ring_search(rest, don, scope, radius, max_abs_lat)
-        found = ring if found is None else found.unionByName(ring)
-        rest = rest.join(ring.select("recipient_row_id"), "recipient_row_id", "left_anti")
-    tail = _best(_pairs(rest, don, scope))
-    return tail if found is None else found.unionByName(tail)
+        found = _ring_search(rec_pos, don, scope, within_km, max_abs_lat)
+    else:
+        found = None
+        rest = rec_pos
+        for radius in sorted(rings_km):
+            ring = _ring_search(rest, don, scope, radius, max_abs_lat)
+            found = ring if found is None else found.unionByName(ring)
+            rest = rest.join(ring.select(*keys), keys, "left_anti")
+        tail = _best(_pairs(rest, don, scope), keys)
+        found = tail if found is None else found.unionByName(tail)
+    return rec.join(found, keys).select("recipient_row_id", *_DONOR_FIELDS)
 
 
 def radius_match(donors: DataFrame, recipients: DataFrame, scope: list[str] = DAILY_KEYS,

@@ -136,6 +136,8 @@ def test_nearest_donor_within_radius_matches_brute_force(spark, center):
             recipients.append((rid, d, m, la, lo))
     # A donor exactly repeated (same place, other line): ties go to the lower line.
     donors.append((rid + 1, "f1", rid + 1, *donors[0][3:]))
+    # Two recipients on the same position as another: all three share one donor.
+    recipients += [(rid + 2, *recipients[0][1:]), (rid + 3, *recipients[0][1:])]
     schema_d = ("row_id long, source_file string, line_no long, Data date, Municipio string, "
                 "Latitude double, Longitude double, DiaSemChuva double, Precipitacao double, "
                 "RiscoFogo double, FRP double")
