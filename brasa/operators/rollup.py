@@ -79,12 +79,13 @@ def minmax_normalize(daily: DataFrame, columns=("Latitude", "Longitude"),
         return F.try_divide(F.col(c) - lo, F.when(hi != lo, hi - lo))
 
     if not scope:
-        out = {}
-        for c in columns:
-            lo = daily.select(F.min(c)).scalar()
-            hi = daily.select(F.max(c)).scalar()
-            out[c + suffix] = scaled(c, lo, hi)
-        return daily.withColumns(out)
+        # One scalar subquery yields every bound; Spark runs it once and reuses it.
+        bounds = daily.select(F.struct(
+            *[F.min(c).alias(f"lo_{c}") for c in columns],
+            *[F.max(c).alias(f"hi_{c}") for c in columns])).scalar()
+        return daily.withColumns({
+            c + suffix: scaled(c, bounds.getField(f"lo_{c}"), bounds.getField(f"hi_{c}"))
+            for c in columns})
     bounds = daily.groupBy(*scope).agg(
         *[F.min(c).alias(f"_min_{c}") for c in columns],
         *[F.max(c).alias(f"_max_{c}") for c in columns],

@@ -58,7 +58,10 @@ def daily_from_typed(typed_df: DataFrame, mode: str = "strict",
     """
     keys = list(scope or []) + DAILY_KEYS
     rows = repaired_detections(typed_df, mode=mode, scope=keys)
-    daily = daily_rollup(rows, keys)
+    # The daily table is far smaller than the detections and is read again by the
+    # table-wide bounds and every window, so it is stored once instead of the
+    # repair being planned and run again for each of them.
+    daily = stage_table(daily_rollup(rows, keys), "daily")
     return with_risk_category(daily) if risk else daily
 
 
