@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,9 +52,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+_scratch = threading.local()
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/brasa/{name}-{uuid.uuid4().hex}"
+    """A new, unused folder under the checkpoint root for one run of a job (under
+    the current ``scratch_scope`` when one is open)."""
+    base = getattr(_scratch, "root", None) or f"{checkpoint_root(spark)}/brasa"
+    return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession, name: str) -> Iterator[str]:
+    """Folders made by ``fresh_path`` inside the block go under one new folder,
+    removed when the block ends: for staged tables whose results have been written
+    elsewhere by then, such as those of one stream micro-batch."""
+    root = fresh_path(spark, name)
+    previous = getattr(_scratch, "root", None)
+    _scratch.root = root
+    try:
+        yield root
+    finally:
+        _scratch.root = previous
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -63,3 +63,15 @@ def test_raw_and_profile_streams_survive_restart_and_replay(spark):
     prof = {r.source_file: (r.rows, r.invalid_rows)
             for r in read_file_table(spark, prof_out).collect()}
     assert prof == {"a.csv": (2, 1), "empty.csv": (0, 0), "b.csv": (3, 1), "late.csv": (1, 0)}
+
+
+def test_scratch_scope_removes_what_it_staged(spark):
+    from brasa.session import scratch_scope
+    from brasa.sinks import stage_table
+
+    with scratch_scope(spark, "scope-test") as root:
+        staged = stage_table(spark.range(10), "numbers")
+        assert staged.count() == 10
+        local = root[len("file:"):] if root.startswith("file:") else root
+        assert os.path.isdir(local)
+    assert not os.path.exists(local)
