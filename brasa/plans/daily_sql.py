@@ -1,4 +1,4 @@
-"""DuckDB SQL stating the repaired detections and daily tables, for reference checks.
+"""DuckDB SQL stating the repaired detections and daily tables, used to check the jobs.
 
 The statements are built from the typed-detection CTE; ``per_file`` adds
 ``source_file`` to every key, as the per-file jobs do.

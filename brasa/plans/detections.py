@@ -12,7 +12,7 @@ from brasa.plans.common import hotspots, landing_files, typed
 from brasa.sources import detections as src
 from brasa.sources.headers import header_check
 
-# DuckDB SQL stating the typed detections, shared by the reference queries below.
+# DuckDB SQL stating the typed detections, shared by the SQL statements below.
 TYPED_DETECTIONS_SQL = r"""
 typed AS (
   SELECT row_id, source_file, line_no,

@@ -1,4 +1,4 @@
-"""Names, constants and schemas that make up the detection data contract.
+"""Names, constants and schemas that make up the detection data layout.
 
 Column names and category values are Portuguese because they are the names used
 in the landed exports and in the stored tables; everything else is English.
