@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from brasa.sinks import stage_table
 from brasa.sources.detections import read_table
 
-MAX_LABELLED = 30_000  # labelled documents that the model is fitted on
-MAX_TERMS = 100_000  # scored tokens that each task holds
+MAX_LABELLED = 20_000  # labelled documents that the model is fitted on
+MAX_TERMS = 50_000  # scored tokens that each task holds
 PRIOR = 200.0  # pseudo-tokens of the prior in each class, shared out by overall frequency
 LEAST_PRIOR = 0.5  # pseudo-tokens of a token however rare
 CLEAR = 1.65  # standard errors by which a score must differ from zero
