@@ -99,16 +99,26 @@ def _rounded_copies(cells: DataFrame) -> DataFrame:
     cells = (cells.withColumn("due", F.round(due).cast("long"))
              .withColumn("copies", F.col("due") - F.coalesce(F.lag("due").over(falling), F.lit(0)))
              .withColumn("copies", F.least("copies", F.col("docs") * MAX_COPIES)))
-    # What rounding leaves over or short is settled with the largest size that fits it.
-    for _ in range(ROUNDING_STEPS):
-        short = F.col("short")
-        spare = F.when(short > 0, F.col("docs") * MAX_COPIES - F.col("copies")).otherwise(F.col("copies"))
-        fits = (F.col("size") > 0) & (F.col("size") <= F.abs(short)) & (spare > 0)
-        change = F.least(spare, F.floor(F.try_divide(F.abs(short), F.col("size")))) * F.signum(short).cast("long")
-        cells = (cells.withColumn("short", F.col("target") - F.sum(F.col("copies") * F.col("size")).over(source))
-                 .withColumn("pick", F.max(F.when(fits, F.col("size"))).over(source))
-                 .withColumn("copies", F.when(F.col("size") == F.col("pick"), F.col("copies") + change)
-                             .otherwise(F.col("copies"))))
+    # What rounding leaves over or short is settled with documents that fit it, from the
+    # largest down. If they are too few, one larger document first goes too far, provided
+    # that the others can make up for it.
+    before = falling.rowsBetween(Window.unboundedPreceding, -1)
+    short, size = F.col("short"), F.col("size")
+    spare = F.when(short > 0, F.col("docs") * MAX_COPIES - F.col("copies")).otherwise(F.col("copies"))
+    for step in range(ROUNDING_STEPS):
+        room = F.abs(short) - F.coalesce(F.sum(F.col("fits") * size).over(before), F.lit(0))
+        change = F.greatest(F.lit(0), F.least("fits", F.floor(F.try_divide(room, size))))
+        cells = (cells.withColumn("short", F.col("target") - F.sum(F.col("copies") * size).over(source))
+                 .withColumn("fits", F.when((size > 0) & (size <= F.abs(short)), spare).otherwise(0))
+                 .withColumn("change", F.coalesce(change, F.lit(0))))
+        if step == 0:
+            cells = (cells.withColumn("reach", F.sum(F.col("fits") * size).over(source))
+                     .withColumn("larger", F.min(F.when((size > F.abs(short)) & (spare > 0), size)).over(source))
+                     .withColumn("back", F.sum((F.col("docs") * MAX_COPIES - spare) * F.when(size <= F.abs(short), size)).over(source))
+                     .withColumn("change", F.when((F.col("reach") < 0.99 * F.abs(short))
+                                                  & (F.col("larger") - F.abs(short) <= F.col("back")),
+                                                  (size == F.col("larger")).cast("int")).otherwise(F.col("change"))))
+        cells = cells.withColumn("copies", F.col("copies") + F.col("change") * F.signum(short).cast("long"))
     return cells
 
 
