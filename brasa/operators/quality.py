@@ -42,6 +42,12 @@ def is_valid() -> Column:
     return in_region() & has_required() & measures_non_negative()
 
 
+def can_become_valid(sentinel: float = SENTINEL) -> Column:
+    """Whether a detection is valid once its readings of exactly -999 are replaced."""
+    return in_region() & _all([F.col(c).isNotNull() for c in COMPLETE_COLUMNS]) & _all(
+        [(F.col(c) >= 0) | (F.col(c) == F.lit(sentinel)) for c in MEASURES])
+
+
 def region_filter(typed: DataFrame) -> DataFrame:
     return typed.filter(in_region())
 

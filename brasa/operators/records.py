@@ -133,4 +133,5 @@ def record_export(records: DataFrame, columns: list[str]) -> DataFrame:
     """Each record as one JSON object of the given columns, NULLs written as null."""
     return records.select(
         "row_id",
-        F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("record"))
+        F.to_json(F.struct(*columns), {
+            "ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).alias("record"))

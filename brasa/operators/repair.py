@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brasa.functions.geo import haversine_km
-from brasa.operators.quality import COMPLETE_COLUMNS, is_valid
+from brasa.operators.quality import COMPLETE_COLUMNS, can_become_valid, is_valid
 from brasa.schema import (
     DAILY_KEYS,
     EARTH_RADIUS_KM,
@@ -232,6 +232,9 @@ def repaired_detections(typed: DataFrame, mode: str = "strict", scope: list[str]
     if mode not in ("literal", "strict"):
         raise ValueError(f"unknown repair mode {mode!r}")
     invalid = flagged.filter(~F.col("_valid")).drop("_valid")
+    if mode == "strict":
+        # Only the marked readings can change, so other faults need no search for a donor.
+        invalid = invalid.filter(can_become_valid())
     matches = radius_match(valid, invalid, scope, radius_km)
     repaired = spatial_repair(invalid, matches).drop("donor_row_id", "distance_km")
     literal = union_valid_repaired(valid, repaired)

@@ -18,24 +18,29 @@ def _unmasked(c: str, sentinel: float) -> F.Column:
     return F.when(F.col(c) != F.lit(sentinel), F.col(c))
 
 
-# Decimal places kept when summing: readings carry at most a few decimals.
-EXACT_SCALE = 9
+# Readings below this size are summed as decimals; a sum of 10 ** 14 of them still fits.
+_ORDINARY = 1e15
 
 
-def exact_sum(x: F.Column, scale: int = EXACT_SCALE) -> F.Column:
+def exact_sum(x: F.Column) -> F.Column:
     """Sum of doubles that does not depend on the order rows arrive in.
 
-    Values are summed as DECIMAL(38, ``scale``), exactly, and the total is turned
-    into a double once, so every run and every retried task gives the same bits.
-    A value too large for the decimal makes the group fall back to the double sum.
+    Every value is split into its first nine decimals and the rest, which are summed
+    exactly as decimals and turned into a double once, so every run and every retried
+    task gives the same bits. Values of 10 ** 15 and more, which no reading reaches, are
+    added as doubles.
     """
-    d = x.try_cast(f"decimal(38,{scale})")
-    return F.when(F.count(d) == F.count(x), F.sum(d).cast("double")).otherwise(F.sum(x))
+    ordinary = F.when(F.abs(x) < _ORDINARY, x)
+    first = ordinary.cast("decimal(38,9)")
+    rest = (ordinary - first.cast("double")).cast("decimal(38,30)")
+    huge = F.when(F.abs(x) >= _ORDINARY, x)
+    parts = [F.coalesce(F.sum(p).cast("double"), F.lit(0.0)) for p in (first, rest, huge)]
+    return F.when(F.count(x) > 0, parts[0] + parts[1] + parts[2])
 
 
-def exact_mean(x: F.Column, scale: int = EXACT_SCALE) -> F.Column:
+def exact_mean(x: F.Column) -> F.Column:
     """Mean as ``exact_sum / count``: independent of row order, like ``exact_sum``."""
-    return exact_sum(x, scale) / F.count(x)
+    return F.try_divide(exact_sum(x), F.count(x))
 
 
 def daily_rollup(detections: DataFrame, keys: list[str] = DAILY_KEYS,

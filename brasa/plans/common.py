@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brasa.operators.repair import repaired_detections
 from brasa.operators.rollup import daily_rollup, with_risk_category
 from brasa.schema import DAILY_KEYS
-from brasa.sinks import spread, stage_table
+from brasa.sinks import stage_table
 from brasa.sources.detections import read_table, typed_detections
 
 
@@ -25,28 +25,13 @@ def record_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed detections of all landed lines."""
-    return parsed_lines(hotspots(spark, tables_dir))
-
-
-def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Typed detections of landed lines, parsed in a single pass.
-
-    Lines that arrive in fewer splits than the cluster has cores (one large file in
-    one row group, say) are spread over all cores, parsed there and staged: without
-    the stored table, the optimizer would push filters, and the parse inside them,
-    below the spreading shuffle into the few scan tasks. Well-split input, the
-    normal case at scale, is parsed in place with no extra write.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return staged_typed(lines)
-    return typed_detections(lines)
+    return typed_detections(hotspots(spark, tables_dir))
 
 
 def staged_typed(lines: DataFrame) -> DataFrame:
     """Typed detections of landed lines, parsed once and stored for jobs that read
     them in several branches (every repair mode but ``off``)."""
-    return stage_table(typed_detections(spread(lines)), "typed_detections")
+    return stage_table(typed_detections(lines), "typed_detections")
 
 
 def daily_from_typed(typed_df: DataFrame, mode: str = "strict",
@@ -68,5 +53,5 @@ def daily_from_typed(typed_df: DataFrame, mode: str = "strict",
 def daily_table(spark: SparkSession, tables_dir: str, mode: str = "strict",
                 scope: list[str] | None = None, risk: bool = True) -> DataFrame:
     lines = hotspots(spark, tables_dir)
-    t = parsed_lines(lines) if mode == "off" else staged_typed(lines)
+    t = typed_detections(lines) if mode == "off" else staged_typed(lines)
     return daily_from_typed(t, mode, scope, risk)

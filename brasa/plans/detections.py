@@ -9,6 +9,8 @@ from brasa.functions.geo import haversine_km
 from brasa.operators import quality
 from brasa.operators.rollup import row_count_profile as _row_count_profile
 from brasa.plans.common import hotspots, landing_files, typed
+from brasa.session import fresh_path
+from brasa.sinks import stage_table
 from brasa.sources import detections as src
 from brasa.sources.headers import header_check
 
@@ -163,9 +165,11 @@ def validity_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schema_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every typed line, accepted or rejected, with the checks it fails."""
-    return quality.schema_validation(typed(spark, tables_dir)).select(
-        "row_id", "accepted", "reasons")
+    """Every typed line, accepted or rejected, with the checks it fails; the rejected ones
+    are also stored whole, with their reasons, in a folder ``rejected-...``."""
+    checked = stage_table(quality.schema_validation(typed(spark, tables_dir)), "validated")
+    checked.filter(~F.col("accepted")).drop("accepted").write.parquet(fresh_path(spark, "rejected"))
+    return checked.select("row_id", "accepted", "reasons")
 
 
 def sentinel_mask(spark: SparkSession, tables_dir: str) -> DataFrame:

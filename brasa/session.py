@@ -52,6 +52,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir`` itself. Spark makes a new one in it for
+    every application; what later applications should find lies beside those."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+
+
 _scratch = threading.local()
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from brasa.schema import FEATURE_COLUMNS, RAW_TABLE_SCHEMA, STORED_COLUMNS
 
@@ -37,23 +38,32 @@ def preview(table: DataFrame, n: int = 5, order_by: str = "row_id") -> tuple[Dat
 
 
 def write_feature_table(features: DataFrame, path: str, overwrite: bool = False,
-                        partition_by: str = "Ano", extra_keys: list[str] | None = None) -> str:
-    """Write the 31-column feature table by name, partitioned by year.
+                        extra_keys: list[str] | None = None) -> str:
+    """Write the 31-column feature table by name, partitioned by ``extra_keys`` and year.
 
     ``overwrite`` replaces only the partitions present in ``features`` (dynamic
-    partition overwrite), so rerunning a load adds no rows.
+    partition overwrite), so rerunning a load adds no rows, and loading one file again
+    leaves the rows of other files alone.
     """
     cols = list(extra_keys or []) + FEATURE_COLUMNS
     (features.select(*cols).write.mode(_mode(overwrite))
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*(extra_keys or []), "Ano").parquet(path))
     return path
 
 
 def read_feature_table(spark: SparkSession, path: str,
                        extra_keys: list[str] | None = None) -> DataFrame:
     cols = list(extra_keys or []) + FEATURE_COLUMNS
-    df = spark.read.parquet(path)
-    return df.withColumn("Ano", df["Ano"].cast("int")).select(*cols)
+    return read_partitioned(spark, path).select(*cols)
+
+
+def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table whose ``source_file`` is text whatever the file names look like (a
+    name of digits would otherwise be read as a number)."""
+    schema = spark.read.parquet(path).schema
+    return spark.read.schema(T.StructType([
+        T.StructField(f.name, T.StringType()) if f.name == "source_file" else f
+        for f in schema.fields])).parquet(path)
 
 
 def write_stored_projection(projection: DataFrame, path: str, overwrite: bool = False) -> str:
@@ -85,14 +95,6 @@ def read_jdbc(spark: SparkSession, url: str, name: str, partition_column: str,
                            properties=properties or {})
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """``table`` spread over all cores when it arrives in fewer splits than that (one
-    large file in one row group, say), so per-row work after it is not done by one
-    task. Inputs of many splits, the normal case at scale, pass unchanged."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
-
-
 def stage_table(table: DataFrame, name: str) -> DataFrame:
     """Write ``table`` as a Parquet table in a fresh folder under the shared checkpoint
     root and return it read back.
