@@ -6,21 +6,19 @@ never chain: donors are always originally valid rows.
 
 Finding the nearest donor is a spatial join. Pairing every recipient with every
 donor of its key would be quadratic in the busiest municipality-day, so the join
-key also carries a grid cell at least as large as the search radius in every
-direction: a recipient is matched only against donors of its own and the eight
-neighbouring cells, which holds every donor within the radius. The cell height in
-latitude follows from the radius; the cell width in longitude is widened by the
-largest latitude in the data (a lazy scalar subquery), and cells wrap around the
-antimeridian, so the search is exact anywhere on the sphere.
+key also carries a grid cell. Cells are cubes in space, into which positions are put
+as points on a unit sphere: the poles, the antimeridian and latitudes out of range
+need no special care, and one bad position changes nothing for the others. A
+recipient is matched only against the cells that a ball of the search radius touches.
 
 Both sides are first reduced to distinct positions per scope key (for donors, the
 co-located donor that would win a tie), so a swarm of detections on the same
 sensor pixels costs one pair per pair of positions.
 
-For the unbounded "nearest whatever the distance" question the search widens
-ring by ring (5, 50, 500 km by default). Only recipients still without a donor go
-on to the next ring, and only those left after the last ring are paired with all
-candidates of their key.
+For the unbounded "nearest whatever the distance" question, recipients without a
+donor within the radius are compared with one donor of each occupied cell of their
+key. These distances bound the nearest one, and only donors of cells that can hold it
+are looked at. How many cells are occupied depends on the area, not on the detections.
 """
 
 from __future__ import annotations
@@ -31,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brasa.functions.geo import haversine_km
-from brasa.operators.quality import COMPLETE_COLUMNS, can_become_valid, is_valid
+from brasa.operators.quality import COMPLETE_COLUMNS, can_become_valid, is_valid, validity_split
 from brasa.schema import (
     DAILY_KEYS,
     EARTH_RADIUS_KM,
@@ -40,8 +38,9 @@ from brasa.schema import (
     SENTINEL,
     TYPED_COLUMNS,
 )
+from brasa.sinks import stage_table
 
-DEFAULT_RINGS_KM = (REPAIR_RADIUS_KM, 10 * REPAIR_RADIUS_KM, 100 * REPAIR_RADIUS_KM)
+_CELL = ["_x", "_y", "_z"]
 _DONOR_FIELDS = ["km", "d_source_file", "d_line_no", "donor_row_id"] + [f"d_{m}" for m in MEASURES]
 
 
@@ -66,26 +65,22 @@ def donor_candidates(donors: DataFrame, recipients: DataFrame,
             .select(F.col("row_id").alias("recipient_row_id"), "candidates"))
 
 
-def _lat_step_deg(radius_km: float) -> float:
-    # Two points within radius r differ by at most r / R radians in latitude.
-    return math.degrees(radius_km / EARTH_RADIUS_KM) * (1.0 + 1e-9)
+def _chord(radius_km: float) -> float:
+    """Straight distance, on the unit sphere, of points ``radius_km`` apart; a little more,
+    so that rounding never separates them."""
+    angle = min(radius_km / (2.0 * EARTH_RADIUS_KM), math.pi / 2)
+    return 2.0 * math.sin(angle) * (1.0 + 1e-9) + 1e-12
 
 
-def _lon_cells(max_abs_lat: Column, radius_km: float) -> Column:
-    """Number of longitude cells: each at least as wide as the largest longitude
-    difference two points within ``radius_km`` can have at latitudes up to the bound."""
-    phi = F.radians(F.least(max_abs_lat + F.lit(_lat_step_deg(radius_km)), F.lit(90.0)))
-    s = math.sin(radius_km / (2.0 * EARTH_RADIUS_KM))
-    ratio = F.lit(s) / F.greatest(F.cos(phi), F.lit(1e-12))
-    width = F.when(ratio >= F.lit(1.0), F.lit(360.0)).otherwise(
-        F.degrees(F.lit(2.0) * F.asin(ratio)) * F.lit(1.0 + 1e-9))
-    return F.greatest(F.floor(F.lit(360.0) / width), F.lit(1)).cast("long")
+def _on_sphere(lat: str, lon: str) -> list[Column]:
+    phi, lam = F.radians(lat), F.radians(lon)
+    return [F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)]
 
 
-def _cell(lat: Column, lon: Column, n_lon: Column, radius_km: float) -> tuple[Column, Column]:
-    row = F.floor((lat + F.lit(90.0)) / F.lit(_lat_step_deg(radius_km))).cast("long")
-    col = F.pmod(F.floor((lon + F.lit(180.0)) * n_lon / F.lit(360.0)).cast("long"), n_lon)
-    return row, col
+def _in_cells(don: DataFrame, radius_km: float) -> DataFrame:
+    """Donor positions with their cell, a cube of twice the search radius."""
+    width = 2.0 * _chord(radius_km)
+    return don.withColumns({c: F.floor(x / width) for c, x in zip(_CELL, _on_sphere("d_lat", "d_lon"))})
 
 
 def _narrow_recipients(recipients: DataFrame, scope: list[str]) -> DataFrame:
@@ -125,33 +120,43 @@ def _pairs(rec: DataFrame, don: DataFrame, scope: list[str]) -> DataFrame:
         "km", haversine_km("r_lat", "r_lon", "d_lat", "d_lon"))
 
 
-def _ring_search(rec: DataFrame, don: DataFrame, scope: list[str], radius_km: float,
-                 max_abs_lat: Column) -> DataFrame:
-    """Nearest donor within ``radius_km`` for recipient positions that have one."""
-    n_lon = _lon_cells(max_abs_lat, radius_km)
-    r_row, r_col = _cell(F.col("r_lat"), F.col("r_lon"), n_lon, radius_km)
-    d_row, d_col = _cell(F.col("d_lat"), F.col("d_lon"), n_lon, radius_km)
-    rec_cells = (
-        rec.withColumn("_row", F.explode(F.sequence(r_row - 1, r_row + 1)))
-        .withColumn("_col", F.explode(F.array_distinct(F.array(
-            F.pmod(r_col - 1, n_lon), r_col, F.pmod(r_col + 1, n_lon)))))
-    )
-    don_cells = don.withColumn("_row", d_row).withColumn("_col", d_col)
-    pairs = _pairs(rec_cells, don_cells, scope + ["_row", "_col"])
+def _within(rec: DataFrame, don: DataFrame, scope: list[str], radius_km: float) -> DataFrame:
+    """Nearest donor within ``radius_km`` for recipient positions that have one; ``don`` is
+    in cells for that radius."""
+    reach = _chord(radius_km)
+    for c, x in zip(_CELL, _on_sphere("r_lat", "r_lon")):
+        rec = rec.withColumn(c, F.explode(F.sequence(
+            F.floor((x - reach) / (2.0 * reach)), F.floor((x + reach) / (2.0 * reach)))))
+    pairs = _pairs(rec, don, scope + _CELL)
     return _best(pairs.filter(F.col("km") <= F.lit(float(radius_km))), _positions(scope))
 
 
+def _beyond(rec: DataFrame, don: DataFrame, scope: list[str], radius_km: float) -> DataFrame:
+    """Nearest donor, however far, of recipient positions; ``don`` is in cells for
+    ``radius_km``."""
+    keys = _positions(scope)
+    some = don.groupBy(*scope, *_CELL).agg(F.min(F.struct("d_lat", "d_lon")).alias("d")).select(
+        *scope, *_CELL, "d.*")
+    cells = _pairs(rec, some, scope).groupBy(*keys).agg(
+        F.min("km").alias("least"), F.collect_list(F.struct("km", *_CELL)).alias("cells"))
+    # No two points of a cell are further apart than its diagonal.
+    diagonal = min(1.0, math.sqrt(3.0) * _chord(radius_km))
+    across = 2.0 * EARTH_RADIUS_KM * math.asin(diagonal) * (1.0 + 1e-9)
+    near = cells.select(*keys, F.explode(F.filter(
+        "cells", lambda c: c["km"] <= F.col("least") + across)).alias("c"))
+    return _best(_pairs(near.select(*keys, *[F.col(f"c.{c}").alias(c) for c in _CELL]), don, scope + _CELL), keys)
+
+
 def _positions(scope: list[str]) -> list[str]:
     return scope + ["r_lat", "r_lon"]
 
 
 def nearest_donors(donors: DataFrame, recipients: DataFrame, scope: list[str] = DAILY_KEYS,
-                   within_km: float | None = None,
-                   rings_km: tuple[float, ...] = DEFAULT_RINGS_KM) -> DataFrame:
+                   within_km: float | None = None) -> DataFrame:
     """Nearest donor of each recipient with candidates and known coordinates.
 
-    With ``within_km`` only donors at most that far count (one ring). Without it,
-    every recipient with a candidate gets its nearest donor, however far.
+    With ``within_km`` only donors at most that far count. Without it, every recipient
+    with a candidate gets its nearest donor, however far.
     Columns: ``recipient_row_id``, ``donor_row_id``, ``km``, the donor's
     ``d_source_file``, ``d_line_no`` and measures ``d_<measure>``.
     """
@@ -163,19 +168,15 @@ def nearest_donors(donors: DataFrame, recipients: DataFrame, scope: list[str] =
     # by how densely positions can lie around a point, not by how many detections
     # a busy municipality-day holds.
     rec_pos = rec.select(*keys).distinct()
-    don = _donor_positions(_narrow_donors(donors, scope), scope)
-    max_abs_lat = don.select(F.max(F.abs("d_lat"))).scalar()
+    radius = REPAIR_RADIUS_KM if within_km is None else within_km
+    don = _in_cells(_donor_positions(_narrow_donors(donors, scope), scope), radius)
     if within_km is not None:
-        found = _ring_search(rec_pos, don, scope, within_km, max_abs_lat)
+        found = _within(rec_pos, don, scope, radius)
     else:
-        found = None
-        rest = rec_pos
-        for radius in sorted(rings_km):
-            ring = _ring_search(rest, don, scope, radius, max_abs_lat)
-            found = ring if found is None else found.unionByName(ring)
-            rest = rest.join(ring.select(*keys), keys, "left_anti")
-        tail = _best(_pairs(rest, don, scope), keys)
-        found = tail if found is None else found.unionByName(tail)
+        don = stage_table(don, "donor_positions")
+        close = stage_table(_within(rec_pos, don, scope, radius), "close_donors")
+        rest = stage_table(rec_pos.join(close, keys, "left_anti"), "far_recipients")
+        found = close.unionByName(_beyond(rest, don, scope, radius))
     return rec.join(found, keys).select("recipient_row_id", *_DONOR_FIELDS)
 
 
@@ -241,3 +242,16 @@ def repaired_detections(typed: DataFrame, mode: str = "strict", scope: list[str]
     if mode == "strict":
         literal = literal.filter((F.col("origin") == F.lit("valid")) | is_valid())
     return literal.drop("origin")
+
+
+def detections_by_mode(typed: DataFrame, scope: list[str] = DAILY_KEYS,
+                       radius_km: float = REPAIR_RADIUS_KM) -> DataFrame:
+    """The rows of ``repaired_detections`` under all three modes, named in ``mode``, from one
+    search for donors."""
+    valid, invalid = validity_split(typed.select(*TYPED_COLUMNS))
+    repaired = spatial_repair(invalid, radius_match(valid, invalid, scope, radius_km))
+    rows = union_valid_repaired(valid, repaired.drop("donor_row_id", "distance_km"))
+    modes = (F.when(F.col("origin") == "valid", F.array(*map(F.lit, ("off", "literal", "strict"))))
+             .when(is_valid(), F.array(*map(F.lit, ("literal", "strict"))))
+             .otherwise(F.array(F.lit("literal"))))
+    return rows.select(F.explode(modes).alias("mode"), *TYPED_COLUMNS)

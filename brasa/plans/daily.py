@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from brasa.operators import features as feat
 from brasa.operators import windows
 from brasa.operators.quality import with_validity
+from brasa.operators.repair import detections_by_mode, repaired_detections
 from brasa.operators.rollup import (
     daily_rollup as _daily_rollup,
     minmax_normalize as _minmax,
@@ -16,6 +17,7 @@ from brasa.operators.rollup import (
 )
 from brasa.plans.common import daily_from_typed, daily_table, hotspots, staged_typed, typed
 from brasa.plans.daily_sql import RISK_SQL, daily_ctes, feature_select, repair_ctes, rollup_sql
+from brasa.schema import DAILY_KEYS
 
 _DAILY_COLS = "Data, Municipio, FRP, RiscoFogo, DiaSemChuva, Precipitacao, Latitude, Longitude"
 
@@ -133,15 +135,12 @@ def risk_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repair_mode_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily rows with risk class under the three repair modes, side by side."""
-    t = staged_typed(hotspots(spark, tables_dir))
-    parts = [daily_from_typed(t, mode).select(F.lit(mode).alias("mode"), "*")
-             for mode in ("off", "literal", "strict")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    rows = detections_by_mode(staged_typed(hotspots(spark, tables_dir)))
+    return with_risk_category(_daily_rollup(rows, ["mode", *DAILY_KEYS]))
 
 
 def daily_rollup_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict daily rollup keyed by state too, so namesakes in two states stay apart."""
-    from brasa.operators.repair import repaired_detections
     rows = repaired_detections(staged_typed(hotspots(spark, tables_dir)), mode="strict")
     daily = _daily_rollup(rows, ["Data", "Estado", "Municipio"])
     return with_risk_category(daily)

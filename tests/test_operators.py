@@ -159,6 +159,30 @@ def test_nearest_donor_within_radius_matches_brute_force(spark, center):
         assert math.isclose(got[k][1], km, rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_nearest_donor_at_any_distance_matches_brute_force(spark):
+    rnd = random.Random(4)
+    day = dt.date(2024, 8, 1)
+    # Dense donors in one municipality, a few far away, one beyond the pole and one at it.
+    places = [(-5 + rnd.uniform(-0.6, 0.6), -60 + rnd.uniform(-0.6, 0.6)) for _ in range(300)]
+    places += [(3.0, -52.0), (-30.0, 170.0), (95.0, -60.0), (90.0, 0.0)]
+    donors = [(i, "f", i, day, "A", la, lo, 1.0, 2.0, 3.0, 4.0) for i, (la, lo) in enumerate(places)]
+    points = [(-5 + rnd.uniform(-3, 3), -60 + rnd.uniform(-3, 3)) for _ in range(60)]
+    points += [(0.0, 0.0), (-30.0, -179.9), (84.9, 120.0), (89.0, 45.0), (-90.0, 0.0), (-17.0, -60.0)]
+    recipients = [(1000 + i, day, "A", la, lo) for i, (la, lo) in enumerate(points)] + [(2000, day, "B", -5.0, -60.0)]
+    don = spark.createDataFrame(donors, "row_id long, source_file string, line_no long, Data date, Municipio string, "
+                                        "Latitude double, Longitude double, DiaSemChuva double, Precipitacao double, "
+                                        "RiscoFogo double, FRP double")
+    rec = spark.createDataFrame(recipients, "row_id long, Data date, Municipio string, Latitude double, Longitude double")
+    nearest = {1000 + i: min((_km(la, lo, *place), n) for n, place in enumerate(places))
+               for i, (la, lo) in enumerate(points)}
+    got = {r.recipient_row_id: r for r in nearest_donors(don, rec).collect()}
+    assert set(got) == set(nearest)
+    close = {r.recipient_row_id: r.donor_row_id for r in nearest_donors(don, rec, within_km=50.0).collect()}
+    assert close == {k: n for k, (km, n) in nearest.items() if km <= 50}
+    for k, (km, n) in nearest.items():
+        assert got[k].donor_row_id == n and math.isclose(got[k].km, km, rel_tol=1e-9)
+
+
 def test_haversine_is_zero_on_same_point_and_symmetric(spark):
     df = spark.createDataFrame([(-3.1, -60.0, -3.2, -60.1)], "a double, b double, c double, d double")
     r = df.select(haversine_km("a", "b", "c", "d").alias("x"),
