@@ -7,11 +7,11 @@ per task and key, never one big group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brasa.functions.risk import risk_class
-from brasa.schema import DAILY_KEYS, SENTINEL
+from brasa.schema import DAILY_KEYS, ENTITY_KEY, RISK_HIGH, SENTINEL
 
 
 def _unmasked(c: str, sentinel: float) -> F.Column:
@@ -134,3 +134,17 @@ def row_count_profile(files: DataFrame, flagged: DataFrame, valid_col: str = "va
                 F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
                 F.coalesce("invalid_rows", F.lit(0)).cast("bigint").alias("invalid_rows"))
     )
+
+
+def monthly_history(daily: DataFrame) -> DataFrame:
+    """Fire days, days of high risk and fire power of each municipality and month with
+    daily rows, beside the fire power of the same month a year before (NULL without rows).
+
+    The window runs over the same month of one municipality, so it holds a row per year.
+    """
+    months = daily.groupBy(ENTITY_KEY, F.year("Data").alias("Ano"), F.month("Data").alias("Mes")).agg(
+        F.count("*").alias("fire_days"),
+        F.count_if(F.col("Categoria_Risco") == RISK_HIGH).alias("high_risk_days"),
+        exact_sum(F.col("FRP")).alias("FRP"))
+    year_before = Window.partitionBy(ENTITY_KEY, "Mes").orderBy("Ano").rangeBetween(-1, -1)
+    return months.withColumn("FRP_previous_year", F.first("FRP").over(year_before))

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brasa.modeling.datasets import PAST_COLUMNS, occurrence_training_rows
 from brasa.modeling.splits import temporal_splits as _splits
 from brasa.operators.calendar_grid import dense_calendar_features as _dense
 from brasa.operators.calendar_grid import occurrence_labels as _labels
+from brasa.operators.features import lagged_feature_table
 from brasa.plans.common import daily_table
+from brasa.plans.daily import LAGGED_FEATURE_TABLE_SQL
 from brasa.plans.daily_sql import daily_ctes
+from brasa.sinks import stage_table
 
 _LABELS = """,
 span AS (SELECT Municipio, min(Data) AS f, max(Data) AS l FROM daily GROUP BY Municipio),
@@ -41,6 +45,16 @@ folds AS (SELECT CAST(unnest(range(1, 6)) AS INT) AS fold)
 SELECT fold, Data, CASE WHEN b <= fold THEN 'train' ELSE 'validation' END AS role
 FROM blocks, folds WHERE b <= fold + 1"""
 
+OCCURRENCE_TRAINING_TABLE_SQL = f"""
+WITH labels AS ({OCCURRENCE_LABELS_SQL}),
+lagged AS ({LAGGED_FEATURE_TABLE_SQL})
+SELECT l.Municipio, l.Data, l.has_fire, x.Data AS feature_date,
+  CAST(date_diff('day', x.Data, l.Data) AS INT) AS days_since,
+  sin(2 * pi() * month(l.Data) / 12) AS Mes_sin, cos(2 * pi() * month(l.Data) / 12) AS Mes_cos,
+  sin(2 * pi() * dayofyear(l.Data) / 365) AS DiaAno_sin, cos(2 * pi() * dayofyear(l.Data) / 365) AS DiaAno_cos,
+  {', '.join('x.' + c for c in PAST_COLUMNS)}
+FROM labels l ASOF JOIN lagged x ON l.Municipio = x.Municipio AND l.Data > x.Data"""
+
 
 def occurrence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fire / no-fire label per municipality for every date of its active span."""
@@ -55,3 +69,9 @@ def dense_calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def temporal_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five expanding-window folds over the dates of the occurrence table."""
     return _splits(_labels(daily_table(spark, tables_dir)).select("Data"), k=5)
+
+
+def occurrence_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored training table of the fire / no-fire model."""
+    daily = daily_table(spark, tables_dir)
+    return stage_table(occurrence_training_rows(_labels(daily), lagged_feature_table(daily)), "occurrence_training")

@@ -12,6 +12,7 @@ from brasa.operators.repair import detections_by_mode, repaired_detections
 from brasa.operators.rollup import (
     daily_rollup as _daily_rollup,
     minmax_normalize as _minmax,
+    monthly_history,
     namesake_municipalities as _namesakes,
     with_risk_category,
 )
@@ -106,6 +107,14 @@ SELECT f.*,
        THEN CAST(count(*) FILTER (WHERE FRP > 0) OVER {_PREV7} AS INT) END AS Dias_com_Fogo_7
 FROM f"""
 
+MONTHLY_FIRE_HISTORY_SQL = daily_ctes() + """,
+months AS (SELECT Municipio, CAST(year(Data) AS INT) AS Ano, CAST(month(Data) AS INT) AS Mes,
+                  count(*) AS fire_days, count(*) FILTER (WHERE Categoria_Risco = 'Alto') AS high_risk_days,
+                  sum(FRP) AS FRP
+           FROM daily GROUP BY ALL)
+SELECT m.*, p.FRP AS FRP_previous_year
+FROM months m LEFT JOIN months p ON m.Municipio = p.Municipio AND m.Mes = p.Mes AND m.Ano = p.Ano + 1"""
+
 
 def daily_fire_power_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each municipality's daily fire power and risk class, with its 7-row mean fire
@@ -278,3 +287,7 @@ def lagged_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leakage-free model input built on the strict daily table."""
     return feat.lagged_feature_table(daily_table(spark, tables_dir))
 
+
+def monthly_fire_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each municipality's months, set against the same month of the year before."""
+    return monthly_history(daily_table(spark, tables_dir))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from brasa.functions.geo import haversine_km
 from brasa.operators import quality
+from brasa.operators.repeats import repeated_detections as _repeated_detections
 from brasa.operators.rollup import row_count_profile as _row_count_profile
 from brasa.plans.common import hotspots, landing_files, typed
+from brasa.schema import DETECTION_COLUMNS
 from brasa.session import fresh_path
 from brasa.sinks import stage_table
 from brasa.sources import detections as src
@@ -41,6 +43,14 @@ typed_d AS (
   FROM typed
 )
 """
+REPEATED_DETECTIONS_SQL = f"""
+WITH landed AS (SELECT source_file, min(arrived_at) AS arrived_at FROM landing_files GROUP BY source_file),
+ranked AS (
+  SELECT row_id, source_file, first_value(row_id) OVER w AS original_row_id, first_value(source_file) OVER w AS file
+  FROM hotspots LEFT JOIN landed USING (source_file)
+  WINDOW w AS (PARTITION BY {', '.join(f"nullif({c}, '')" for c in DETECTION_COLUMNS)}
+               ORDER BY arrived_at NULLS LAST, source_file, line_no, row_id))
+SELECT row_id, original_row_id, source_file <> file AS other_file FROM ranked WHERE row_id <> original_row_id"""
 
 
 def _sql_number(c: str) -> str:
@@ -194,6 +204,11 @@ def file_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return header_check(landing_files(spark, tables_dir))
 
 
+def repeated_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that repeat a detection which landed before, within a file or in another."""
+    return _repeated_detections(hotspots(spark, tables_dir), landing_files(spark, tables_dir))
+
+
 def haversine_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distance between each line's position and the next line's of the same file.
 

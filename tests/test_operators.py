@@ -16,6 +16,9 @@ from brasa.modeling.metrics import binary_metrics, macro_f1
 from brasa.modeling.splits import temporal_splits
 from brasa.operators.prefix import sums_before
 from brasa.operators.repair import nearest_donors
+from brasa.operators.repeats import repeated_detections
+from brasa.operators.rollup import monthly_history
+from brasa.schema import DETECTION_COLUMNS
 
 
 def test_number_parsing_turns_junk_into_null(spark):
@@ -242,3 +245,24 @@ def test_number_parsing_agrees_with_the_decimal_pattern_on_random_text(spark):
     for t in texts:
         m = pattern.match(t)
         assert got[t] == (float(m.group(1)) if m else None), repr(t)
+
+
+def test_repeats_name_the_line_that_landed_first(spark):
+    # Lines made up for the test: 1 to 4 repeat each other (empty text is no text), 5 has blanks.
+    told = {"DataHora": "2024/08/01 10:00:00", "Municipio": "x"}
+    rows = [(1, "b", 1, ""), (2, "a", 2, None), (3, "a", 1, ""), (4, "unlisted", 1, None), (5, "a", 3, " ")]
+    lines = spark.createDataFrame(rows, "row_id long, source_file string, line_no int, FRP string").select(
+        "*", *[F.lit(told.get(c)).cast("string").alias(c) for c in DETECTION_COLUMNS if c != "FRP"])
+    files = spark.createDataFrame([("a", "2024-08-03"), ("b", "2024-08-02")], "source_file string, arrived_at string")
+    got = {tuple(r) for r in repeated_detections(lines, files).collect()}
+    assert got == {(2, 1, True), (3, 1, True), (4, 1, True)}
+
+
+def test_months_are_set_against_the_year_before(spark):
+    rows = [("x", "2023-08-01", 1.0, "Alto"), ("x", "2023-08-31", 2.0, "Baixo"), ("x", "2024-08-05", 5.0, "Alto"),
+            ("x", "2024-09-05", 7.0, "Baixo"), ("y", "2024-08-05", 9.0, "Alto"), ("x", "2026-08-05", 1.0, "Alto")]
+    daily = spark.createDataFrame(rows, "Municipio string, Data string, FRP double, Categoria_Risco string").withColumn(
+        "Data", F.to_date("Data"))
+    assert {tuple(r) for r in monthly_history(daily).collect()} == {
+        ("x", 2023, 8, 2, 1, 3.0, None), ("x", 2024, 8, 1, 1, 5.0, 3.0), ("x", 2024, 9, 1, 0, 7.0, None),
+        ("y", 2024, 8, 1, 1, 9.0, None), ("x", 2026, 8, 1, 1, 1.0, None)}
