@@ -147,6 +147,19 @@ def test_search_finds_the_nearest(spark):
     assert vector_search.search_vectors(df.limit(0), df).count() == 0
 
 
+def test_search_reads_enough_of_several_thousand_lists(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST_ROWS", 4)
+    m = np.random.default_rng(3).normal(size=(12_000, 24))  # made up, without clusters
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "vec_id long, embedding array<double>")
+    got = vector_search.search_vectors(df, df.where("vec_id % 100 = 0")).toPandas()
+    hits = 0
+    for q, found in got.groupby("query_id"):
+        scores = m @ m[q]
+        scores[q] = -np.inf
+        hits += len(set(found.vec_id) & set(np.argsort(-scores)[:20]))
+    assert hits >= 0.9 * 120 * 20
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark, documents, tmp_path):
     documents.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
