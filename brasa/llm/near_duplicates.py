@@ -31,6 +31,8 @@ TREES = 24
 DEPTH = 8  # hash values of 8 bits in a tree's label
 TARGET_RECALL = 0.995
 BLOCK_SHINGLES = 400_000  # verified against each other by one task at a time
+BLOCK_TEXTS = 2_000  # of them, as every two texts take a place in a matrix
+SLICE = 256  # rows of such a matrix that are widened to numbers at a time
 
 _WORD = re.compile(r"\w+")
 _RANDOM = np.random.default_rng(7)
@@ -122,7 +124,11 @@ def similar(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -
         m = np.zeros((len(left) + len(right), 4096), dtype=np.float32)
         m[owner[a:b], column[a:b] - start] = 1
         common += m[:len(left)] @ m[len(left):].T
-    return common >= threshold * (sizes[0][:, None] + sizes[1][None, :] - common) - 1e-3
+    linked = np.empty(common.shape, dtype=bool)
+    for at in range(0, len(left), SLICE):
+        part = common[at:at + SLICE]
+        linked[at:at + SLICE] = part >= threshold * (sizes[0][at:at + SLICE, None] + sizes[1][None, :] - part) - 1e-3
+    return linked
 
 
 def _verify(group: pd.DataFrame) -> pd.DataFrame:
@@ -140,9 +146,11 @@ def _verify(group: pd.DataFrame) -> pd.DataFrame:
             across = similar([s for s, f in zip(sets, first) if f], [s for s, f in zip(sets, first) if not f], THRESHOLD)
             linked[np.ix_(first, ~first)] = across
             linked |= linked.T
-    links, head = linked @ copies, nodes.copy()
+    slices = [linked[at:at + SLICE] for at in range(0, len(linked), SLICE)]
+    links, head = np.concatenate([part @ copies for part in slices]), nodes.copy()
     while True:
-        lowest = np.minimum(head, np.where(linked, head[None, :], np.iinfo(np.int64).max).min(axis=1))
+        lowest = np.minimum(head, np.concatenate([
+            np.where(part, head[None, :], np.iinfo(np.int64).max).min(axis=1) for part in slices]))
         if (lowest == head).all():
             break
         head = lowest
@@ -176,7 +184,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     clusters = connected_components(candidates)
 
     members = clusters.join(nodes, "node").join(sketches.select(F.col("row").alias("node"), "shingles"), "node")
-    sizes = members.groupBy("component").agg(F.ceil(F.sum("shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    sizes = members.groupBy("component").agg(F.ceil(F.greatest(
+        F.sum("shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS)).cast("int").alias("blocks"))
     members = stage_table(members.join(sizes, "component").withColumn(
         "block", F.pmod(F.xxhash64("node"), "blocks").cast("int")), "members")
     sets = (texts.select("row", "text").join(members, F.col("row") == F.col("node"))

@@ -105,6 +105,20 @@ def test_links_equal_those_of_all_pairs(spark, documents, monkeypatch):
     assert got.kept.sum() == len(got[["class_id"]].assign(alone=got.row.where(got.n_links == 0)).drop_duplicates())
 
 
+def test_many_short_similar_texts_are_verified_in_small_blocks(spark, monkeypatch):
+    verify = near_duplicates._verify
+
+    def bounded(group):
+        assert len(group) <= 5_000
+        return verify(group)
+
+    monkeypatch.setattr(near_duplicates, "_verify", bounded)
+    words = " ".join(f"w{i}" for i in range(19))  # made up: a template that ends in a number
+    docs = spark.range(8_000).selectExpr("id AS row", "id AS doc_id", f"concat('{words} ', id) AS text")
+    got = near_duplicates.near_duplicate_classes(docs).toPandas()
+    assert (got.n_links == 7_999).all() and (got.class_id == 0).all() and got.kept.sum() == 1
+
+
 def test_sources_reach_their_targets(spark, documents):
     sizes = documents.withColumn("size", mixing.word_count(documents["text"])).drop("text")
     got = mixing.mix_sources(sizes.withColumn("mark", sizes["size"])).toPandas()
