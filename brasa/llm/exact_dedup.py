@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brasa.sinks import stage_table
+from brasa.sinks import stage_numbered, stage_table
 from brasa.sources.detections import read_table
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -45,7 +45,7 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Texts are equal when they are identical without blanks, tabs and line ends; a null
     counts as empty. Of equal texts the longest original stays, then the smallest id (a
     null id last); among rows that repeat both, exactly one stays. Extra columns are
-    left out. ``docs`` must come from stored tables, as it is read twice.
+    left out. ``docs`` is read once; its rows are stored with their numbers.
 
     Copies are combined before they are shuffled, so a text with very many copies costs
     one row per task. The directory has at most 2 ** ``directory_bits`` rows.
@@ -53,19 +53,18 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
     plain = F.translate(text, BLANKS, "")
-    keyed = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-        F.length(text).alias("chars"), plain.alias("plain")).withColumn("key", F.xxhash64("plain"))
     prefix = F.shiftrightunsigned("key", 64 - directory_bits).cast("int")
-    entries = stage_table(keyed.select("row", "id", "chars", "key", prefix.alias("prefix"),
-                                       F.sha2("plain", 256).alias("sha")), "copy_entries")
+    entries = stage_numbered(
+        docs.select(F.col(id_col).alias("id"), F.length(text).alias("chars"), plain.alias("plain"))
+        .withColumn("key", F.xxhash64("plain")).withColumn("prefix", prefix)
+        .withColumn("sha", F.sha2("plain", 256)), "copy_entries")
 
     counts = {r["prefix"]: r["count"] for r in entries.groupBy("prefix").count().collect()}
     directory = spark.createDataFrame(bucket_directory(counts, directory_bits, bucket_rows),
                                       "prefix int, bucket long")
     # The preferred row has the largest struct: longest text, smallest id, first row.
     rank = F.struct("chars", (-F.col("id")).alias("id"), (-F.col("row")).alias("row"))
-    chained = (keyed.groupBy("key", "plain")  # equal keys are told apart by their bytes
+    chained = (entries.groupBy("key", "plain")  # equal keys are told apart by their bytes
                .agg(F.max(rank).alias("best"), F.count("*").alias("group_size"))
                .select("key", prefix.alias("prefix"), F.sha2("plain", 256).alias("sha"),
                        (-F.col("best.id")).alias("keep_id"), (-F.col("best.row")).alias("keep_row"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brasa.llm.mixing import word_count
-from brasa.sinks import stage_table
+from brasa.sinks import stage_numbered, stage_table
 from brasa.sources.detections import read_table
 
 MIN_WORDS = 50
@@ -117,10 +117,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Lines are compared without blanks at their ends; lines without words are ignored and
     stay. The first copy of every line stays. A text without such runs is returned as it
     is, null and empty ones too. All columns stay; one named ``removed_col`` is replaced.
-    ``docs`` must come from stored tables, as it is read twice.
+    ``docs`` is stored once with numbered rows, which every later step reads.
     """
     docs = docs.drop(removed_col)
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    numbered = stage_numbered(docs.select(F.struct("*").alias("doc")), "numbered_documents")
     texts = numbered.select("row", *[F.col(f"doc.`{c}`") for c in dict.fromkeys((id_col, text_col))])
     gone = repeated_lines(texts, id_col, text_col, min_words)
     text = F.col(f"doc.`{text_col}`")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brasa.llm.components import connected_components
-from brasa.sinks import stage_table
+from brasa.sinks import stage_numbered, stage_table
 from brasa.sources.detections import read_table
 
 WORDS = 5
@@ -164,8 +164,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     A class holds all documents that are linked, directly or through others; its id is the
     smallest document id in it (a null id last, then the first row). Texts without words
-    are similar to none. Repeated rows are copies of each other. ``docs`` must come from
-    stored tables, as it is read twice.
+    are similar to none. Repeated rows are copies of each other. ``docs`` is read several
+    times, so its ``row`` must be stored (``stage_numbered``).
     """
     texts = docs.select("row", F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketches = stage_table(texts.select("row", "text").mapInPandas(
@@ -212,5 +212,4 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its class of near-duplicates and its number of links."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    numbered = docs.withColumn("row", F.monotonically_increasing_id())
-    return near_duplicate_classes(numbered).drop("row")
+    return near_duplicate_classes(stage_numbered(docs, "numbered_documents")).drop("row")

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brasa.schema import FEATURE_COLUMNS, RAW_TABLE_SCHEMA, STORED_COLUMNS
@@ -109,3 +110,12 @@ def stage_table(table: DataFrame, name: str) -> DataFrame:
     path = fresh_path(table.sparkSession, name)
     table.write.parquet(path)
     return table.sparkSession.read.parquet(path)
+
+
+def stage_numbered(table: DataFrame, name: str) -> DataFrame:
+    """``table`` with a unique number ``row`` for each row, staged.
+
+    Numbers given while reading follow how the input is split, and Spark splits it by the
+    cores registered at that moment. Only stored numbers are the same in every later job.
+    """
+    return stage_table(table.select(F.monotonically_increasing_id().alias("row"), "*"), name)

@@ -15,7 +15,7 @@ from brasa.llm.mixing import mix_sources, word_count
 from brasa.llm.near_duplicates import near_duplicate_classes
 from brasa.llm.packing import packed_pieces
 from brasa.llm.toxicity import fit_toxicity, score_toxicity
-from brasa.sinks import stage_table
+from brasa.sinks import stage_numbered, stage_table
 from brasa.sources.detections import read_table
 
 
@@ -38,7 +38,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near-duplicates."""
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    numbered = stage_numbered(docs.select(F.struct("*").alias("doc")), "numbered_documents")
     classes = near_duplicate_classes(numbered.select("row", "doc.doc_id", "doc.text"))
     return numbered.join(classes.where("kept").select("row"), "row").select("doc.*")
 

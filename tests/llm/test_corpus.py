@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from brasa import session
 from brasa.llm import exact_dedup, line_dedup, mixing, near_duplicates, vector_search
 from brasa.llm.components import connected_components
 
@@ -119,6 +120,33 @@ def test_many_short_similar_texts_are_verified_in_small_blocks(spark, monkeypatc
     assert (got.n_links == 7_999).all() and (got.class_id == 0).all() and got.kept.sum() == 1
 
 
+@pytest.mark.parametrize("job", [
+    lambda spark, folder: line_dedup.drop_repeated_lines(spark.read.parquet(f"{folder}/documents.parquet")),
+    lambda spark, folder: near_duplicates.similar_documents(spark, folder),
+    lambda spark, folder: exact_dedup.exact_copies(spark, folder),
+    lambda spark, folder: corpus_pipeline.keep_one_of_each(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder),
+], ids=["line_dedup", "near_duplicates", "exact_dedup", "keep_one_of_each"])
+def test_results_hold_when_files_are_split_anew(spark, tmp_path, monkeypatch, job):
+    pick = random.Random(4)
+    passage = _text(pick, 60)  # made up: every third document is long and a near copy
+    texts = [f"{passage}\n{_text(pick, 1)}" if i % 3 == 0 else _text(pick, 20 + i) for i in range(24)]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    docs.repartitionByRange(6, "doc_id").write.parquet(str(tmp_path / "documents.parquet"))
+    want = sorted(map(str, job(spark, str(tmp_path)).collect()))
+    fresh_path, paths, largest = session.fresh_path, [], "spark.sql.files.maxPartitionBytes"
+
+    def path_after_new_splits(*args):  # the first table is stored from few splits, later ones from many
+        spark.conf.set(largest, "1k" if paths else "128m")
+        paths.append(fresh_path(*args))
+        return paths[-1]
+
+    monkeypatch.setattr(session, "fresh_path", path_after_new_splits)
+    try:
+        assert sorted(map(str, job(spark, str(tmp_path)).collect())) == want
+    finally:
+        spark.conf.unset(largest)
+
+
 def test_sources_reach_their_targets(spark, documents):
     sizes = documents.withColumn("size", mixing.word_count(documents["text"])).drop("text")
     got = mixing.mix_sources(sizes.withColumn("mark", sizes["size"])).toPandas()
