@@ -33,7 +33,9 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-_PEM = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]*PRIVATE KEY-----")
+_PEM = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]++|\\+[nrt/])+)-----END [A-Z ]*PRIVATE KEY-----")
+_ESCAPED = re.compile(r"\\+(?:[nrt]|(?=/))")  # line ends and slashes as JSON and source code write them
+_ANY_HEX = re.compile(r"[0-9a-fA-F]{32,}")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{64,}={0,2}")
 
 SPAN_TYPE = "array<struct<start:int,end:int,kind:string>>"
@@ -68,6 +70,8 @@ def _is_der_key(data: bytes) -> bool:
     tags = [tag for tag, _ in parts]
     if len(parts) >= 9 and set(tags[:9]) == {0x02}:  # RSA: version and eight numbers
         return True
+    if tags == [0x02] * 6 and parts[0][1] == b"\0":  # DSA: version 0 and five numbers
+        return True
     if tags[:3] == [0x02, 0x30, 0x04]:  # PKCS#8: version, algorithm, key
         return (der_items(parts[1][1]) or [(0, b"")])[0][0] == 0x06
     if tags[:2] == [0x30, 0x04] and len(parts) == 2:  # encrypted PKCS#8
@@ -114,12 +118,12 @@ def secret_spans(text: str | None) -> list[tuple[int, int, str]]:
     text = text or ""
     found = [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
     found += [(*m.span(), "access") for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
-    for m in _HEX.finditer(text):
-        found.append((*m.span(), "hex"))
+    found += [(*m.span(), "hex") for m in _HEX.finditer(text)]
+    for m in (*_HEX.finditer(text), *_ANY_HEX.finditer(text)):
         if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
             found.append((*m.span(), "private_key"))
     found += [(*m.span(), "signed_token") for m in _SIGNED.finditer(text) if is_signed_token(m[0])]
-    blocks = [m for m in _PEM.finditer(text) if is_private_key(_decoded(m[1]))]
+    blocks = [m for m in _PEM.finditer(text) if is_private_key(_decoded(_ESCAPED.sub("", m[1])))]
     found += [(*m.span(), "private_key") for m in blocks]
     for m in _BASE64.finditer(text):
         inside = any(b.start() <= m.start() < b.end() for b in blocks)

@@ -45,6 +45,20 @@ def test_keys_and_tokens_are_confirmed_by_their_structure():
     assert not secret_scan.is_private_key(FAKE_KEY[:-1]) and not secret_scan.is_private_key(FAKE_KEY + b"\0")
 
 
+def test_keys_are_confirmed_however_they_are_written():
+    encoded = base64.b64encode(FAKE_KEY).decode()
+    keys = lambda text: [text[a:b] for a, b, k in secret_scan.secret_spans(text) if k == "private_key"]
+    for end in (r"\n", r"\r\n", r"\\n"):  # in a JSON or source string
+        block = f"-----BEGIN PRIVATE KEY-----{end}{encoded[:64]}{end}{encoded[64:]}{end}-----END PRIVATE KEY-----"
+        assert keys(f'{{"private_key": "{block}{end}"}}') == [block]
+    slashes = base64.b64encode(_der(0x30, _der(2, b"\0") + _der(2, b"\xff" * 40) * 8)).decode()  # made up
+    block = f"-----BEGIN PRIVATE KEY-----{slashes}-----END PRIVATE KEY-----".replace("/", r"\/")
+    assert r"\/" in block and keys(block) == [block]
+    dsa = _der(0x30, _der(2, b"\0") + b"".join(_der(2, bytes([i] * 40)) for i in range(1, 6)))  # made up
+    assert keys(f"x {base64.b64encode(dsa).decode()} y") == [base64.b64encode(dsa).decode()]
+    assert keys(FAKE_KEY.hex().upper()) == [FAKE_KEY.hex().upper()] and keys(FAKE_KEY.hex()) == [FAKE_KEY.hex()]
+
+
 def test_secret_scan_keeps_odd_rows_and_columns(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string, kind int")
     assert secret_scan.scan_secrets(docs).where("size(secret_spans) = 0").count() == len(ODD_TEXTS)
