@@ -2,7 +2,8 @@
 
 Each response record yields a ``metadata`` record, with what its page says about itself,
 and a ``conversion`` record, with its plain text. Both name the response they refer to
-and keep its address, date, payload digest and the HTTP headers that describe the source.
+and keep its address, date and payload digest. The metadata record holds all HTTP headers
+of the response as they came, and the conversion record names that record.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ _BLANKS = re.compile(r"[ \t\r\f\v\xa0]+")
 
 PAGE_TYPE = T.StructType([T.StructField("title", T.StringType()), T.StructField("lang", T.StringType()),
                           T.StructField("links", T.ArrayType(T.StringType())), T.StructField("plain", T.StringType())])
-KEPT_HEADERS = ("content-type", "content-language", "last-modified", "etag", "server")
 
 
 def page_text(page: str) -> str:
@@ -85,8 +85,8 @@ def derived_records(responses: DataFrame) -> DataFrame:
     cut = F.instr(http, "\r\n\r\n")
     head = F.when(cut > 0, F.substring(http, F.lit(1), cut - 1)).otherwise(http)
     body = F.when(cut > 0, F.substring(http, cut + 4, F.length(http))).otherwise("")
-    lines = F.filter(F.split(F.col("head"), "\r\n"), lambda x: F.lower(F.split_part(x, F.lit(":"), F.lit(1))).isin(
-        *KEPT_HEADERS))
+    # All but the status line.
+    lines = F.filter(F.split(F.col("head"), "\r\n"), lambda x, i: (i > 0) | x.rlike(r"^[^\s:]+:"))
     parsed = (responses.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("kept") if kept else F.lit(None).alias("kept"),
                                *own[:3], stated.alias("stated"), head.alias("head"), body.alias("body"))
               .withColumn("digest", F.coalesce("stated", payload_digest(F.col("body"))))
@@ -96,17 +96,19 @@ def derived_records(responses: DataFrame) -> DataFrame:
                         F.nullif(F.col("source"), F.lit("")),
                         F.transform(page("links"), lambda x: F.concat(F.lit("outlink: "), F.regexp_replace(x, r"\s+", " "))))
     record = lambda kind, mime, text: F.struct(F.lit(kind).alias("type"), F.lit(mime).alias("mime"), text.alias("content"))
-    each = parsed.select("kept", F.col("record_id").alias("refers_to"), "target_uri", "date", "digest", F.explode(F.array(
+    each = parsed.select("kept", F.col("record_id").alias("refers_to"), "target_uri", "date", "digest", "source", F.explode(F.array(
         record("metadata", "application/warc-fields", about), record("conversion", "text/plain; charset=UTF-8", page("plain")))).alias("r"))
-    new_id = record_id(F.coalesce("refers_to", "digest"), F.col("r.type"))
+    new_id = lambda kind: record_id(F.coalesce("refers_to", "digest"), kind)
+    with_headers = F.when((F.col("r.type") == "conversion") & (F.col("source") != ""), new_id(F.lit("metadata")))
     field = lambda name, value: F.concat(F.lit(f"{name}: "), value)  # null, so left out, without a value
     headers = F.concat_ws(
         "\r\n", F.lit("WARC/1.1"), field("WARC-Type", F.col("r.type")), field("WARC-Record-ID", F.col("record_id")),
         field("WARC-Refers-To", F.col("refers_to")), field("WARC-Target-URI", F.col("target_uri")),
         field("WARC-Date", F.col("date")), field("WARC-Source-Payload-Digest", F.col("digest")),
+        field("WARC-Source-Headers-In", with_headers),
         field("WARC-Block-Digest", payload_digest(F.col("r.content"))), field("Content-Type", F.col("r.mime")),
         field("Content-Length", F.octet_length("r.content").cast("string")))
-    return each.withColumn("record_id", new_id).select(
+    return each.withColumn("record_id", new_id(F.col("r.type"))).select(
         *([F.col(f"kept.`{c}`") for c in kept]), "record_id", "r.type", "refers_to", "target_uri", "date",
         F.col("digest").alias("payload_digest"), headers.alias("headers"), "r.content")
 

@@ -130,14 +130,15 @@ def test_packing_loses_no_id(spark):
 
 def test_archive_records_refer_to_their_response(spark, tmp_path):
     page = "<html lang=de><title>A &amp; B</title><script>x<p></script><p>Eins<br>zwei &lt;3</p><a href='/u'>u</a>"
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-Other: 1\r\n\r\n{page}"
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-Other: 1\r\nLink: </a>\r\nLink: </b>\r\n\r\n{page}"
     rows = [("<urn:a>", "http://a", "2024", http, 7, "k"), (None, None, None, None, 8, "k"), ("<urn:c>", "http://c", "2024", "broken", 9, "k")]
     df = spark.createDataFrame(rows, "record_id string, target_uri string, date string, http string, page int, type string")
     records = warc.derived_records(df)
     assert records.count() == 6 and records.select("record_id").distinct().count() == 6
     about, text = records.where("page = 7").orderBy(records["content"].startswith("title:").desc()).collect()
     assert text["content"] == "Eins\nzwei <3\nu" and text["refers_to"] == "<urn:a>"
-    assert about["content"] == "title: A & B\r\nlanguage: de\r\nContent-Type: text/html\r\noutlink: /u"
+    assert about["content"] == "title: A & B\r\nlanguage: de\r\nContent-Type: text/html\r\nX-Other: 1\r\nLink: </a>\r\nLink: </b>\r\noutlink: /u"
+    assert f"\r\nWARC-Source-Headers-In: {about['record_id']}\r\n" in text["headers"] and "Headers-In" not in about["headers"]
     assert text["payload_digest"] == "sha256:" + hashlib.sha256(page.encode()).hexdigest()
     warc.write_archive(records.coalesce(1), str(tmp_path / "archive"))
     stored = "".join(p.read_bytes().decode() for p in (tmp_path / "archive").glob("part-*"))
