@@ -1,10 +1,9 @@
 """Near-duplicate documents: a Jaccard join on word shingles with a MinHash LSH forest.
 
 Every text becomes the set of its runs of five words. Texts with equal sets are one node.
-Each tree of the forest sorts the nodes by a sequence of MinHash values, which makes it a
-trie: nodes that share a prefix of the sequence are candidates. Matching starts with the
-whole sequence and shortens the prefix until pairs at the threshold are found with the
-target recall. Candidates that hang together are then verified: the exact similarity of
+Each tree of the forest labels the nodes with a sequence of MinHash values: nodes that share
+a prefix of the sequence are candidates. All trees use one prefix length, the longest that by
+calculation finds pairs at the threshold with the target recall. Candidates that hang together are then verified: the exact similarity of
 every pair among them decides, computed in blocks so that a group of any size is spread
 over many tasks and no pair is ever written out.
 """
