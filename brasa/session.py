@@ -58,6 +58,18 @@ def shared_root(spark: SparkSession) -> str:
     return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
 
 
+def on_store(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as it takes it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark can reach."""
+    store, path = on_store(spark, path)
+    return store.exists(path)
+
+
 _scratch = threading.local()
 
 
@@ -80,8 +92,8 @@ def scratch_scope(spark: SparkSession, name: str) -> Iterator[str]:
         yield root
     finally:
         _scratch.root = previous
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        store, path = on_store(spark, root)
+        store.delete(path, True)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -2,15 +2,17 @@
 as it arrives, with progress kept in a checkpoint so restarts resume."""
 
 from brasa.streaming.landed_files import (
+    DELIVERY_SCHEMA,
     MANIFEST_SCHEMA,
     manifest_stream,
     read_file_table,
+    run_delivery_stream,
     run_feature_stream,
     run_profile_stream,
     run_raw_stream,
 )
 
 __all__ = [
-    "MANIFEST_SCHEMA", "manifest_stream", "read_file_table", "run_feature_stream",
-    "run_profile_stream", "run_raw_stream",
+    "DELIVERY_SCHEMA", "MANIFEST_SCHEMA", "manifest_stream", "read_file_table",
+    "run_delivery_stream", "run_feature_stream", "run_profile_stream", "run_raw_stream",
 ]

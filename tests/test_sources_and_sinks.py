@@ -33,6 +33,22 @@ def test_values_follow_each_files_own_header(spark, tmp_path):
     assert (other.Latitude, other.FRP, other.DataHora) == ("-3", "7", None)
 
 
+def test_a_large_file_is_read_in_pieces(spark, tmp_path):
+    # Made up: a file of many pieces, with empty lines and both kinds of line breaks.
+    lines = [f"2020/01/01 00:00:00,S,Brasil,PA,m{i},Cerrado" for i in range(3000)]
+    text = ",".join(DETECTION_COLUMNS) + "\n" + "".join(x + ("\r\n\n" if i % 7 == 0 else "\n") for i, x in enumerate(lines))
+    (tmp_path / "large.csv").write_text(text, newline="")
+    (tmp_path / "small.csv").write_text("Municipio\nx\n", newline="")
+    largest = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(largest)
+    spark.conf.set(largest, "4k")
+    try:
+        got = {(r.source_file, r.line_no): r.Municipio for r in read_csv_exports(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set(largest, before)
+    assert got == {("small.csv", 1): "x"} | {("large.csv", i + 1): f"m{i}" for i in range(3000)}
+
+
 def test_sums_keep_tiny_and_huge_readings(spark):
     df = spark.createDataFrame([("tiny", 1e-10), ("tiny", 2e-10), ("huge", 9e28), ("huge", 9e28), ("both", 1e300),
                                 ("both", 0.1), ("plain", 0.1), ("plain", 0.2), ("none", None)], "k string, x double")

@@ -10,8 +10,9 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from brasa.schema import RAW_TEXT_SCHEMA
-from brasa.streaming import read_file_table, run_profile_stream, run_raw_stream
+from brasa.schema import DETECTION_COLUMNS, RAW_TEXT_SCHEMA
+from brasa.streaming import DELIVERY_SCHEMA, read_file_table, run_profile_stream, run_raw_stream
+from brasa.streaming.landed_files import process_deliveries
 
 _MANIFEST = pa.schema([("source_file", pa.string()), ("arrived_at", pa.timestamp("us")),
                        ("header", pa.string()), ("size_bytes", pa.int64())])
@@ -65,6 +66,30 @@ def test_raw_and_profile_streams_survive_restart_and_replay(spark):
     assert prof == {"a.csv": (2, 1), "empty.csv": (0, 0), "b.csv": (3, 1), "late.csv": (1, 0)}
 
 
+def test_a_later_delivery_replaces_its_file_whenever_it_is_processed(spark, tmp_path):
+    # Made-up deliveries: a.csv comes three times, the last time without a valid line.
+    head = ",".join(DETECTION_COLUMNS)
+    line = lambda place, frp: f"2024/08/01 12:00:00,AQUA,Brasil,AM,{place},Amazônia,3,0.0,0.7,{frp},-3.1,-60.0"
+    files = {1: ("a.csv", [line("x", 1), line("y", 2)]), 2: ("b.csv", [line("x", 5)]), 3: ("a.csv", [line("x", 7)]), 4: ("a.csv", [line("x", -999)])}
+    for number, (name, lines) in files.items():
+        folder = tmp_path / "in" / f"delivery_id={number}" / f"source_file={name}"
+        folder.mkdir(parents=True)
+        (folder / "part-0.txt").write_text("\n".join([head, *lines]))
+    arrived = lambda number: dt.datetime(2024, 9, number)
+
+    def state_after(*numbers):
+        rows = spark.createDataFrame([(files[n][0], n, arrived(n)) for n in numbers], DELIVERY_SCHEMA)
+        process_deliveries(rows, str(tmp_path / "in"), str(tmp_path / "out"))
+        return sorted((r.source_file, r.delivery_id, r.Municipio, r.FRP) for r in read_file_table(spark, str(tmp_path / "out")).collect())
+
+    other = ("b.csv", 2, "x", 5.0)
+    assert state_after(1, 2) == [("a.csv", 1, "x", 1.0), ("a.csv", 1, "y", 2.0), other]
+    assert state_after(3) == [("a.csv", 3, "x", 7.0), other]
+    assert state_after(1) == [("a.csv", 3, "x", 7.0), other]  # an older one, processed again
+    assert state_after(4, 1, 3) == [other]
+    assert state_after(3) == [other]
+
+
 def test_scratch_scope_removes_what_it_staged(spark):
     from brasa.session import scratch_scope
     from brasa.sinks import stage_table
