@@ -24,7 +24,6 @@ from brasa.sinks import stage_table
 from brasa.sources.detections import read_table
 
 MAX_LABELLED = 20_000  # labelled documents that the model is fitted on
-MAX_TERMS = 50_000  # scored tokens that each task holds
 PRIOR = 200.0  # pseudo-tokens of the prior in each class, shared out by overall frequency
 LEAST_PRIOR = 0.5  # pseudo-tokens of a token however rare
 CLEAR = 1.65  # standard errors by which a score must differ from zero
@@ -40,18 +39,17 @@ def terms_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def log_odds(counts: pd.DataFrame, totals: tuple[float, float]) -> pd.Series:
-    """Scores by ``term`` from its counts in ``toxic`` and ``clean`` text: log-odds with a
-    Dirichlet prior in proportion to both counts together, drawn towards zero by ``CLEAR``
-    standard errors."""
-    prior = LEAST_PRIOR + PRIOR * (counts["toxic"] + counts["clean"]) / max(1.0, sum(totals))
-    sides = []
-    for name, total in zip(("toxic", "clean"), totals):
-        seen = counts[name] + prior
-        sides.append((np.log(seen) - np.log(total + PRIOR + LEAST_PRIOR * len(counts) - seen), 1 / seen))
-    odds = sides[0][0] - sides[1][0]
-    clear = odds.abs() - CLEAR * np.sqrt(sides[0][1] + sides[1][1])
-    return pd.Series((np.sign(odds) * clear.clip(lower=0)).to_numpy(), index=counts["term"].to_numpy())
+def log_odds(counts: DataFrame) -> DataFrame:
+    """``counts`` (``term`` and its texts among ``toxic`` and ``clean`` ones) with the term's
+    ``score``: log-odds with a Dirichlet prior in proportion to both counts together, drawn
+    towards zero by ``CLEAR`` standard errors."""
+    totals = counts.agg(F.count("*").alias("terms"), *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("toxic", "clean")]).first()
+    prior = LEAST_PRIOR + PRIOR * (F.col("toxic") + F.col("clean")) / max(1.0, totals["toxic"] + totals["clean"])
+    seen = {c: F.col(c) + prior for c in ("toxic", "clean")}
+    logit = {c: F.log(seen[c]) - F.log(totals[c] + PRIOR + LEAST_PRIOR * totals["terms"] - seen[c]) for c in seen}
+    odds = logit["toxic"] - logit["clean"]
+    clear = F.abs(odds) - CLEAR * F.sqrt(1 / seen["toxic"] + 1 / seen["clean"])
+    return counts.withColumn("score", F.signum(odds) * F.greatest(clear, F.lit(0.0)))
 
 
 def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
@@ -118,19 +116,16 @@ class ToxicityModel:
         return [(places[a][0], places[b - 1][1], s) for a, b, s in maximal_segments(self.token_scores(terms))
                 if self.decay * s > least]
 
-    def calibrate(self, texts: list[str | None], toxic: list[int]) -> None:
-        """Fit the extreme-value distribution to clean texts and the curve to all."""
-        read = [(self.token_scores(t), y) for t, y in zip(map(terms_of, texts), toxic)]
-        read = [(maximal_segments(s), len(s), y) for s, y in read]
+    def fit_extremes(self, best: np.ndarray, lengths: np.ndarray) -> None:
+        """Fit the extreme-value distribution to the best segments of clean texts."""
         # The best segment of clean text of length n is above s with n * size * exp(-decay s).
-        best = np.array([max((s for _, _, s in segments), default=0.0) - 0.0 for segments, n, y in read
-                         if not y and n])
         if len(best) > 1 and best.std() > 0:
             self.decay = float(np.clip(math.pi / (best.std() * math.sqrt(6)), 0.2, 5.0))
-            lengths = np.mean([n for _, n, y in read if not y and n])
-            self.size = float(np.exp(self.decay * (best.mean() - 0.5772 / self.decay)) / lengths)
-        x = np.log1p([self.surprise(segments, n) for segments, n, _ in read])
-        y = np.array(toxic, dtype=float)
+            self.size = float(np.exp(self.decay * (best.mean() - 0.5772 / self.decay)) / lengths.mean())
+
+    def fit_curve(self, surprises: np.ndarray, toxic: np.ndarray) -> None:
+        """Fit the logistic curve to the surprises of toxic and clean texts."""
+        x, y = np.log1p(surprises), toxic.astype(float)
         if len(y) == 0:
             return
         base = (y.sum() + 0.5) / (len(y) + 1)
@@ -144,6 +139,23 @@ class ToxicityModel:
         self.curve = (float(w[0]), max(0.0, float(w[1])))
 
 
+def _measured(texts: DataFrame, model: ToxicityModel) -> pd.DataFrame:
+    """For each of the calibration texts its label, number of tokens, best segment and surprise."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                scores = shared.value.token_scores(terms_of(text))
+                segments = maximal_segments(scores)
+                found.append((toxic, len(scores), max((s for _, _, s in segments), default=0.0), shared.value.surprise(segments, len(scores))))
+            yield pd.DataFrame(found, columns=["toxic", "length", "best", "surprise"])
+
+    return texts.select("text", F.col("toxic").cast("int")).mapInPandas(
+        measure, "toxic int, length long, best double, surprise double").toPandas().sort_values(["toxic", "length", "best", "surprise"])
+
+
 def fold_of(id_column: Column) -> Column:
     return F.crc32(F.coalesce(id_column.cast("string"), F.lit("")).cast("binary")) % FOLDS
 
@@ -165,23 +177,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            # Each token once per text: a text that repeats a word says so only once.
-            words = [sorted({w for t in set(terms_of(x)) for w in (t, _STEM_MARK + t[:STEM])}) for x in batch["text"]]
-            yield pd.DataFrame({"toxic": np.repeat(batch["toxic"].to_numpy(), [len(w) for w in words]),
-                                "term": [t for w in words for t in w]})
+            for at in range(0, len(batch), 100):  # few texts at a time have few tokens in memory
+                part = batch.iloc[at:at + 100]
+                # Each token once per text: a text that repeats a word says so only once.
+                words = [sorted({w for t in set(terms_of(x)) for w in (t, _STEM_MARK + t[:STEM])}) for x in part["text"]]
+                yield pd.DataFrame({"toxic": np.repeat(part["toxic"].to_numpy(), [len(w) for w in words]),
+                                    "term": [t for w in words for t in w]})
 
     share = texts.where(learning).select("text", F.col("toxic").cast("int")).mapInPandas(tokens, "toxic int, term string")
     counted = stage_table(share.groupBy("term").agg(
         F.sum("toxic").cast("double").alias("toxic"), F.sum(1 - F.col("toxic")).cast("double").alias("clean")), "terms")
-    totals = [r or 0.0 for r in counted.agg(F.sum("toxic"), F.sum("clean")).first()]
-    # Only tokens that can be clear of zero are worth sending: the most frequent in toxic
-    # text, and those that clean text has far more often.
-    rows = counted.where("toxic >= 2 OR clean >= 20").orderBy(F.desc("toxic"), F.desc("clean"), "term").limit(MAX_TERMS).toPandas()
-    scores = log_odds(rows, tuple(totals)) if len(rows) else pd.Series(dtype=float)
-    toxic_share = float(rows["toxic"][scores.to_numpy() > 0].sum() / totals[0]) if totals[0] else 0.5
-    model = ToxicityModel(scores.to_dict(), math.log(1 - min(0.5, max(0.02, toxic_share))))
-    rest = texts.where(~learning).select("text", "toxic").orderBy("doc_id").toPandas()
-    model.calibrate(rest["text"].tolist(), rest["toxic"].astype(int).tolist())
+    # Only tokens whose score is not zero are sent. Their number is bounded by the labelled texts.
+    rows = log_odds(counted).where("score <> 0").select("term", "toxic", "score").toPandas()
+    toxic_texts = counted.agg(F.sum("toxic")).first()[0]
+    toxic_share = float(rows["toxic"][rows["score"] > 0].sum() / toxic_texts) if toxic_texts else 0.5
+    model = ToxicityModel(dict(zip(rows["term"], rows["score"])), math.log(1 - min(0.5, max(0.02, toxic_share))))
+    rest = texts.where(~learning)
+    measured = _measured(rest, model)
+    clean = measured[(measured["toxic"] == 0) & (measured["length"] > 0)]
+    model.fit_extremes(clean["best"].to_numpy(), clean["length"].to_numpy())
+    measured = _measured(rest, model)
+    model.fit_curve(measured["surprise"].to_numpy(), measured["toxic"].to_numpy())
     return model
 
 
