@@ -214,3 +214,16 @@ def test_pipeline_keeps_clean_documents_and_columns(spark, documents, tmp_path):
     assert kept[0] == documents.count() > kept[1] > kept[2]
     ids = Counter(r.doc_id for r in spark.read.parquet(str(tmp_path / "near_duplicates")).collect())
     assert all(ids[i] == 1 for i in range(25, 40)) and corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+
+
+def test_toxic_documents_go_and_clean_ones_stay(spark, tmp_path):
+    pick = random.Random(12)  # made up: two invented words stand for toxic ones
+    texts = [f"{_text(pick, 60)} {'grob fies grob fies ' * 3 if i % 4 == 0 else ''}{_text(pick, 60)}" for i in range(1200)]
+    rows = [(i, t, "en", "a", len(t)) for i, t in enumerate(texts)] + [(5000, None, None, None, None), (5001, "", "en", "a", 0)]
+    docs = spark.createDataFrame(rows + rows[1:2], SCHEMA)
+    spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(900)], "doc_id long, quality int, toxic int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    ids = Counter(r.doc_id for r in kept.collect())
+    assert kept.columns == docs.columns and ids[1] == 2 and ids[5000] == ids[5001] == 1
+    assert sum(ids[i] > 0 for i in range(0, 1200, 4)) <= 15 and sum(ids[i] > 0 for i in range(1200) if i % 4) >= 890
