@@ -18,40 +18,49 @@ from brasa.llm.toxicity import fit_toxicity, score_toxicity
 from brasa.sinks import stage_numbered, stage_table
 from brasa.sources.detections import read_table
 
+ADDED = "_found"  # a stage's own column, gone from its result
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that are more likely clean than toxic, by the labels in ``tables_dir``."""
+    """Documents that are more likely clean than toxic, by the labels in ``tables_dir``.
+
+    Null and empty texts stay, and so do repeated rows unless they are toxic. Without any
+    toxic label every document stays.
+    """
     model = fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    whole = docs.select(F.struct("*").alias("doc"), F.col("text"))
-    return score_toxicity(whole, model).where("toxicity < 0.5").select("doc.*")
+    return score_toxicity(docs, model, score_col=ADDED).where(F.col(ADDED) < 0.5).drop(ADDED)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the runs of lines that an earlier one holds; those of which nothing
-    is left go, and ``n_chars`` follows the text."""
-    whole = docs.select(F.struct("*").alias("doc"), "doc_id", "text")
-    left = drop_repeated_lines(whole).where("removed_lines = 0 OR trim(text) <> ''")
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return left.select(*[F.when(F.col("removed_lines") > 0, changed[c]).otherwise(F.col(f"doc.`{c}`")).alias(c)
-                         if c in changed else F.col(f"doc.`{c}`") for c in docs.columns])
+    """Documents without the runs of lines that an earlier one holds.
+
+    ``n_chars`` follows the text. Documents of which nothing is left go; those that were null or
+    empty before stay as they are.
+    """
+    left = drop_repeated_lines(docs, removed_col=ADDED).where((F.col(ADDED) == 0) | (F.trim("text") != ""))
+    n_chars = F.when(F.col(ADDED) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return left.withColumn("n_chars", n_chars).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each class of near-duplicates."""
+    """One document of each class of near-duplicates, repeated rows included. Null, empty and
+    wordless texts are similar to none and stay."""
     numbered = stage_numbered(docs.select(F.struct("*").alias("doc")), "numbered_documents")
     classes = near_duplicate_classes(numbered.select("row", "doc.doc_id", "doc.text"))
     return numbered.join(classes.where("kept").select("row"), "row").select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in as many copies as the mix of sources takes."""
+    """Documents in as many copies (none to two) as the mix of sources takes. A null source is
+    one of its own; a null or empty text has no words and no bearing on the mix."""
     whole = docs.select(F.struct("*").alias("doc"), "source", word_count(F.col("text")).alias("size"))
     return mix_sources(whole).where("copies > 0").select(
         "doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The pieces of all documents in training sequences."""
+    """The pieces of all documents in training sequences. A null or empty text is packed as an
+    end of text alone; repeated rows are packed as often as they come."""
     return packed_pieces(docs)
 
 
