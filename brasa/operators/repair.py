@@ -220,11 +220,12 @@ def union_valid_repaired(valid: DataFrame, repaired: DataFrame) -> DataFrame:
 
 
 def repaired_detections(typed: DataFrame, mode: str = "strict", scope: list[str] = DAILY_KEYS,
-                        radius_km: float = REPAIR_RADIUS_KM) -> DataFrame:
+                        radius_km: float = REPAIR_RADIUS_KM, matches: DataFrame | None = None) -> DataFrame:
     """Detections that enter the daily rollup under a repair mode.
 
     ``off``: valid rows only. ``literal``: valid rows plus complete repaired rows.
     ``strict``: as literal, keeping repaired rows only if they are then valid.
+    ``matches`` are the donors found by an earlier ``radius_match``, if there was one.
     """
     flagged = typed.select(*TYPED_COLUMNS).withColumn("_valid", is_valid())
     valid = flagged.filter("_valid").drop("_valid")
@@ -236,7 +237,8 @@ def repaired_detections(typed: DataFrame, mode: str = "strict", scope: list[str]
     if mode == "strict":
         # Only the marked readings can change, so other faults need no search for a donor.
         invalid = invalid.filter(can_become_valid())
-    matches = radius_match(valid, invalid, scope, radius_km)
+    if matches is None:
+        matches = radius_match(valid, invalid, scope, radius_km)
     repaired = spatial_repair(invalid, matches).drop("donor_row_id", "distance_km")
     literal = union_valid_repaired(valid, repaired)
     if mode == "strict":

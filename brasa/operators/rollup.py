@@ -32,7 +32,8 @@ def exact_sum(x: F.Column) -> F.Column:
     """
     ordinary = F.when(F.abs(x) < _ORDINARY, x)
     first = ordinary.cast("decimal(38,9)")
-    rest = (ordinary - first.cast("double")).cast("decimal(38,30)")
+    behind = ordinary - first.cast("double")  # zero for readings of up to nine decimals
+    rest = F.when(behind != 0, behind.cast("decimal(38,30)"))
     huge = F.when(F.abs(x) >= _ORDINARY, x)
     parts = [F.coalesce(F.sum(p).cast("double"), F.lit(0.0)) for p in (first, rest, huge)]
     return F.when(F.count(x) > 0, parts[0] + parts[1] + parts[2])

@@ -174,11 +174,11 @@ def validity_split(spark: SparkSession, tables_dir: str) -> DataFrame:
         "row_id", "source_file", "line_no", "valid")
 
 
-def schema_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def schema_validation(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Every typed line, accepted or rejected, with the checks it fails; the rejected ones
-    are also stored whole, with their reasons, in a folder ``rejected-...``."""
+    are also stored whole, with their reasons, in the new folder ``quarantine``."""
     checked = stage_table(quality.schema_validation(typed(spark, tables_dir)), "validated")
-    checked.filter(~F.col("accepted")).drop("accepted").write.parquet(fresh_path(spark, "rejected"))
+    checked.filter(~F.col("accepted")).drop("accepted").write.parquet(quarantine or fresh_path(spark, "rejected"))
     return checked.select("row_id", "accepted", "reasons")
 
 
@@ -210,23 +210,25 @@ def repeated_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def haversine_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distance between each line's position and the next line's of the same file.
+    """Distance between each line's position and the next line's of the same file."""
+    return distances_to_next_line(typed(spark, tables_dir))
 
-    The next line is found with ``lead`` over lines of one file ordered by line
-    number, a window partitioned by file, so no self-join is needed.
+
+def distances_to_next_line(detections: DataFrame, range_lines: int = 100_000) -> DataFrame:
+    """``km`` from each typed detection to the one on the next line of its file, where both
+    have a position.
+
+    Files are cut into ranges of ``range_lines`` lines, so a large one is spread over many
+    tasks. The first line of a range also ends the range before it, which loses no pair.
     """
-    t = typed(spark, tables_dir).select("row_id", "source_file", "line_no", "Latitude", "Longitude")
-    w = Window.partitionBy("source_file").orderBy("line_no")
-    nxt = t.select(
-        "row_id", "line_no", "Latitude", "Longitude",
-        F.lead("line_no").over(w).alias("n_line"),
-        F.lead("row_id").over(w).alias("next_row_id"),
-        F.lead("Latitude").over(w).alias("n_lat"),
-        F.lead("Longitude").over(w).alias("n_lon"),
-    )
-    return nxt.filter(
-        (F.col("n_line") == F.col("line_no") + 1)
+    own = F.floor(F.col("line_no") / range_lines)
+    ranges = F.when(F.col("line_no") % range_lines == 0, F.array(own, own - 1)).otherwise(F.array(own))
+    lines = detections.select("row_id", "source_file", "line_no", "Latitude", "Longitude", F.explode(ranges).alias("range"))
+    w = Window.partitionBy("source_file", "range").orderBy("line_no")
+    following = F.lead(F.struct("line_no", "row_id", "Latitude", "Longitude")).over(w)
+    return lines.withColumn("next", following).filter(
+        (F.col("next.line_no") == F.col("line_no") + 1)
         & F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull()
-        & F.col("n_lat").isNotNull() & F.col("n_lon").isNotNull()
-    ).select("row_id", "next_row_id",
-             haversine_km("Latitude", "Longitude", "n_lat", "n_lon").alias("km"))
+        & F.col("next.Latitude").isNotNull() & F.col("next.Longitude").isNotNull()
+    ).select("row_id", F.col("next.row_id").alias("next_row_id"),
+             haversine_km("Latitude", "Longitude", "next.Latitude", "next.Longitude").alias("km"))

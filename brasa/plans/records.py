@@ -6,12 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brasa import record_versions
 from brasa.operators import records as rec
 from brasa.plans.common import daily_from_typed, hotspots, record_actions, staged_typed
 from brasa.plans.daily_sql import daily_ctes
 from brasa.schema import AUDIT_COLUMNS, RAW_TEXT_SCHEMA
 from brasa.session import fresh_path
-from brasa.sinks import write_snapshot
 
 # Actor and time of the initial load that creates the audited records.
 LOAD_ACTOR = "carga_inicial"
@@ -91,15 +91,16 @@ def replayed_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.replay_actions(_audited(spark, tables_dir), record_actions(spark, tables_dir))
 
 
-def record_state_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+def record_state_replay(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Current audit state of every record after replaying all actions.
 
-    The full audited snapshot is written as a new version under the checkpoint
-    root (earlier versions stay readable) and the state is read back from it.
+    Under ``root`` (else in a new folder) the records are stored as version ``loaded`` and, with
+    the changed ones added, ``replayed``. The state is read back; both versions stay readable.
     """
-    state = replayed_state(spark, tables_dir)
-    path = write_snapshot(state, fresh_path(spark, "audited_records"))
-    return spark.read.parquet(path).select(*rec.STATE_COLUMNS, "actions")
+    root = root or fresh_path(spark, "audited_records")
+    record_versions.create_records(_audited(spark, tables_dir), root, "loaded")
+    record_versions.apply_actions(spark, root, record_actions(spark, tables_dir), "replayed")
+    return record_versions.read_version(spark, root, "replayed").select(*rec.STATE_COLUMNS, "actions")
 
 
 def active_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from brasa.operators import repair as ops
 from brasa.operators.quality import validity_split
 from brasa.plans.common import hotspots, staged_typed
 from brasa.plans.daily_sql import repair_ctes
+from brasa.session import fresh_path
+from brasa.sinks import stage_table
 
 _REPAIRED_COLS = ("row_id, source_file, line_no, DataHora, Data, Satelite, Pais, Estado, "
                   "Municipio, Bioma, DiaSemChuva, Precipitacao, RiscoFogo, FRP, Latitude, "
@@ -52,10 +54,13 @@ def radius_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.radius_match(donors, recipients).select("recipient_row_id", "donor_row_id", "km")
 
 
-def spatial_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invalid detections repaired from their nearest donor within 5 km."""
+def spatial_repair(spark: SparkSession, tables_dir: str, unrepaired: str | None = None) -> DataFrame:
+    """Invalid detections repaired from their nearest donor within 5 km. Those that no donor
+    can repair are stored in the new folder ``unrepaired``."""
     donors, recipients = _split(spark, tables_dir)
-    return ops.spatial_repair(recipients, ops.radius_match(donors, recipients))
+    matches = stage_table(ops.radius_match(donors, recipients), "donor_matches")
+    ops.unrepairable_rows(recipients, matches).write.parquet(unrepaired or fresh_path(spark, "unrepaired"))
+    return ops.spatial_repair(recipients, matches)
 
 
 def sentinel_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
