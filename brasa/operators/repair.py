@@ -16,9 +16,9 @@ co-located donor that would win a tie), so a swarm of detections on the same
 sensor pixels costs one pair per pair of positions.
 
 For the unbounded "nearest whatever the distance" question, recipients without a
-donor within the radius are compared with one donor of each occupied cell of their
-key. These distances bound the nearest one, and only donors of cells that can hold it
-are looked at. How many cells are occupied depends on the area, not on the detections.
+donor within the radius are searched from coarse cells to fine ones. On every level the
+distances to one donor of each cell bound the nearest one, and only cells that can hold it
+are looked into, a handful per recipient.
 """
 
 from __future__ import annotations
@@ -133,17 +133,30 @@ def _within(rec: DataFrame, don: DataFrame, scope: list[str], radius_km: float)
 
 def _beyond(rec: DataFrame, don: DataFrame, scope: list[str], radius_km: float) -> DataFrame:
     """Nearest donor, however far, of recipient positions; ``don`` is in cells for
-    ``radius_km``."""
+    ``radius_km``.
+
+    Four cells in each direction make up one of the next level. From the top, where few cells
+    cover the earth, a recipient meets one donor of each cell below those that are left, and
+    cells too far away to hold the nearest donor are left out.
+    """
     keys = _positions(scope)
-    some = don.groupBy(*scope, *_CELL).agg(F.min(F.struct("d_lat", "d_lon")).alias("d")).select(
-        *scope, *_CELL, "d.*")
-    cells = _pairs(rec, some, scope).groupBy(*keys).agg(
-        F.min("km").alias("least"), F.collect_list(F.struct("km", *_CELL)).alias("cells"))
-    # No two points of a cell are further apart than its diagonal.
-    diagonal = min(1.0, math.sqrt(3.0) * _chord(radius_km))
-    across = 2.0 * EARTH_RADIUS_KM * math.asin(diagonal) * (1.0 + 1e-9)
-    near = cells.select(*keys, F.explode(F.filter(
-        "cells", lambda c: c["km"] <= F.col("least") + across)).alias("c"))
+    chord = _chord(radius_km)
+    top = max(0, math.ceil(math.log(1.0 / (2.0 * chord), 4)))
+    near = None
+    for level in range(top, -1, -1):
+        own = {c: F.floor(F.col(c) / 4 ** level) for c in _CELL}
+        above = {f"{c}_above": F.floor(F.col(c) / 4 ** (level + 1)) for c in _CELL}
+        some = (don.select(*scope, *[x.alias(c) for c, x in (own | above).items()], "d_lat", "d_lon")
+                .groupBy(*scope, *own, *above).agg(F.min(F.struct("d_lat", "d_lon")).alias("d"))
+                .select(*scope, *own, *above, "d.*"))
+        pairs = _pairs(rec, some, scope) if near is None else _pairs(
+            near.select(*keys, *[F.col(f"c.{c}").alias(f"{c}_above") for c in _CELL]), some, [*scope, *above])
+        # No two points of a cell are further apart than its diagonal.
+        diagonal = min(1.0, math.sqrt(3.0) * chord * 4 ** level)
+        across = 2.0 * EARTH_RADIUS_KM * math.asin(diagonal) * (1.0 + 1e-9)
+        cells = pairs.groupBy(*keys).agg(F.min("km").alias("least"), F.collect_list(F.struct("km", *_CELL)).alias("cells"))
+        near = stage_table(cells.select(*keys, F.explode(F.filter(
+            "cells", lambda c: c["km"] <= F.col("least") + across)).alias("c")), "near_cells")
     return _best(_pairs(near.select(*keys, *[F.col(f"c.{c}").alias(c) for c in _CELL]), don, scope + _CELL), keys)
 
 

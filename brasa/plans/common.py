@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brasa.operators.repair import repaired_detections
 from brasa.operators.rollup import daily_rollup, with_risk_category
-from brasa.schema import DAILY_KEYS
+from brasa.schema import DAILY_KEYS, RAW_TEXT_SCHEMA
 from brasa.sinks import stage_table
 from brasa.sources.detections import read_table, typed_detections
 
 
 def hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "hotspots")
+    """The landed lines, under their fixed schema."""
+    return spark.read.schema(RAW_TEXT_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/hotspots.parquet")
 
 
 def landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
