@@ -32,11 +32,16 @@ _ASSIGN = re.compile(
     r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# A run of letters is read once, whether or not it turns out to be the first of three parts. At
+# the start of a run the header may also begin with a blank or line end before its brace.
+_PARTS = r"(?:\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+)?+"
+_SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]++" + _PARTS)
+_SIGNED_START = re.compile(r"(?<![A-Za-z0-9_-])[eCDI][A-Za-z0-9_-]{15,}+" + _PARTS)
 _PEM = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]++|\\+[nrt/])+)-----END [A-Z ]*PRIVATE KEY-----")
 _ESCAPED = re.compile(r"\\+(?:[nrt]|(?=/))")  # line ends and slashes as JSON and source code write them
 _ANY_HEX = re.compile(r"[0-9a-fA-F]{32,}")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{64,}={0,2}")
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/])(?:[A-Za-z0-9+/]{60,76}+\r?\n)++(?:[A-Za-z0-9+/]{1,76}+={0,2})?+")  # over lines of one width
 
 SPAN_TYPE = "array<struct<start:int,end:int,kind:string>>"
 
@@ -122,13 +127,15 @@ def secret_spans(text: str | None) -> list[tuple[int, int, str]]:
     for m in (*_HEX.finditer(text), *_ANY_HEX.finditer(text)):
         if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
             found.append((*m.span(), "private_key"))
-    found += [(*m.span(), "signed_token") for m in _SIGNED.finditer(text) if is_signed_token(m[0])]
+    found += [(*m.span(), "signed_token") for pattern in (_SIGNED, _SIGNED_START) for m in pattern.finditer(text)
+              if "." in m[0] and is_signed_token(m[0])]
     blocks = [m for m in _PEM.finditer(text) if is_private_key(_decoded(_ESCAPED.sub("", m[1])))]
     found += [(*m.span(), "private_key") for m in blocks]
-    for m in _BASE64.finditer(text):
+    for m in (*_BASE64.finditer(text), *_WRAPPED.finditer(text)):
         inside = any(b.start() <= m.start() < b.end() for b in blocks)
-        if not inside and is_private_key(_decoded(m[0])):
-            found.append((*m.span(), "private_key"))
+        encoded = m[0].rstrip("\r\n")
+        if not inside and is_private_key(_decoded(encoded)):
+            found.append((m.start(), m.start() + len(encoded), "private_key"))
     return sorted(set(found), key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

@@ -17,13 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|head|title|template|noscript)\b.*?</\1\s*>", re.S | re.I)
+# What is not closed ends with the page, as browsers read it. Every pattern then moves on behind
+# what it has read, so the time grows with the length of the page only.
+_HIDDEN = re.compile(r"<!--(?:.*?-->|.*)|<(script|style|head|title|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|"
-                     r"main|aside|pre|blockquote|form|hr|dd|dt|dl)\b[^>]*>", re.I)
-_TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title\s*>", re.S | re.I)
-_LANG = re.compile(r"<html[^>]*\blang\s*=\s*[\"']?([\w-]+)", re.I)
-_LINK = re.compile(r"<a\b[^>]*\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+                     r"main|aside|pre|blockquote|form|hr|dd|dt|dl)\b[^>]*(?:>|\Z)", re.I)
+_TAG = re.compile(r"<[/!?a-zA-Z][^>]*(?:>|\Z)")
+_TITLE = re.compile(r"<title\b[^>]*(?:>(.*?)(?:</title\s*>|\Z)|\Z)", re.S | re.I)
+_HTML = re.compile(r"<html\b[^>]*", re.I)
+_LANG = re.compile(r"(?<![\w-])lang\s*=\s*[\"']?([\w-]+)", re.I)
+_ANCHOR = re.compile(r"<a\b[^>]*(?:>|\Z)", re.I)
+_HREF = re.compile(r"(?<![\w-])href\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _BLANKS = re.compile(r"[ \t\r\f\v\xa0]+")
 
 PAGE_TYPE = T.StructType([T.StructField("title", T.StringType()), T.StructField("lang", T.StringType()),
@@ -40,9 +44,11 @@ def page_text(page: str) -> str:
 
 def _page(page: str | None) -> tuple[str, str, list[str], str]:
     page = page or ""
-    title, lang = _TITLE.search(page), _LANG.search(page)
-    links = [html.unescape(a or b or c) for a, b, c in _LINK.findall(page)]
-    return (" ".join(html.unescape(title[1]).split()) if title else "", lang[1] if lang else "",
+    title, root = _TITLE.search(page), _HTML.search(page)
+    lang = _LANG.search(root[0]) if root else None
+    hrefs = (_HREF.search(tag) for tag in _ANCHOR.findall(page))
+    links = [html.unescape(m[1] or m[2] or m[3] or "") for m in hrefs if m]
+    return (" ".join(html.unescape(title[1] or "").split()) if title else "", lang[1] if lang else "",
             list(dict.fromkeys(links)), page_text(page))
 
 

@@ -6,6 +6,8 @@ import base64
 import hashlib
 import os
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -187,3 +189,34 @@ def test_toxicity_is_learned_and_held_out_texts_follow(spark):
     assert any("grob" in r.text[p.start:p.end] or "fies" in r.text[p.start:p.end] for r in held if r.toxic for p in r.passages)
     nothing = toxicity.fit_toxicity(docs.limit(0), known.limit(0))
     assert toxicity.score_toxicity(docs, nothing).where("toxicity >= 0.5").count() == 0
+
+
+def test_hostile_texts_take_little_time():
+    # Made up: a megabyte of openings that nothing closes.
+    for part in ("<!--", "<a ", "<a href=", "<title>", "<html ", "<script>", "<p ", "</script ", "eyJ", "eyJ.", "-----BEGIN ", "A", "A" * 64 + "\n"):
+        text = part * (1_000_000 // len(part))
+        start = time.process_time()
+        warc._page(text)
+        secret_scan.secret_spans(text)
+        assert time.process_time() - start < 3, part
+
+
+def test_base_patterns_equal_their_definition():
+    pick = random.Random(2)
+    words = ["password", "ToKeN", "api_key", "apikey", "secret", "passwd", "=", ": ", '"', "'", "AKIA", "ABCD1234", "abcdef0123456789" * 2,
+             "f0", " ", "é", "x-y", ".", "/+=", "\u212a", "\u017fecret", "\n"]
+    kinds = {"assign": (r"""([pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])"""
+                        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 8),
+             "access": ("AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 16), "hex": ("[0-9a-f]+", lambda m: len(m[0]) >= 32)}
+    for _ in range(3000):
+        text = "".join(pick.choice(words) for _ in range(pick.randrange(40)))
+        want = {(*m.span(), kind) for kind, (pattern, fits) in kinds.items() for m in re.finditer(pattern, text) if fits(m)}
+        assert {s for s in secret_scan.secret_spans(text) if s[2] in kinds} == want
+
+
+def test_keys_over_lines_and_headers_behind_blanks_are_confirmed():
+    encoded = base64.b64encode(FAKE_KEY).decode()
+    wrapped = "\n".join(encoded[i:i + 64] for i in range(0, len(encoded), 64))
+    assert [(a, k) for a, _, k in secret_scan.secret_spans(f"x\n{wrapped}\ny")] == [(2, "private_key")]
+    header = base64.urlsafe_b64encode(b' {"alg": "none", "x": 1}').decode().rstrip("=")  # made up
+    assert [s[2] for s in secret_scan.secret_spans(f"see {header}.{FAKE_TOKEN.split('.', 1)[1]}")] == ["signed_token"]
