@@ -25,10 +25,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brasa.functions.geo import haversine_km
+from brasa.functions.geo import chord, haversine_km, on_sphere
 from brasa.operators.quality import COMPLETE_COLUMNS, can_become_valid, is_valid, validity_split
 from brasa.schema import (
     DAILY_KEYS,
@@ -65,22 +65,10 @@ def donor_candidates(donors: DataFrame, recipients: DataFrame,
             .select(F.col("row_id").alias("recipient_row_id"), "candidates"))
 
 
-def _chord(radius_km: float) -> float:
-    """Straight distance, on the unit sphere, of points ``radius_km`` apart; a little more,
-    so that rounding never separates them."""
-    angle = min(radius_km / (2.0 * EARTH_RADIUS_KM), math.pi / 2)
-    return 2.0 * math.sin(angle) * (1.0 + 1e-9) + 1e-12
-
-
-def _on_sphere(lat: str, lon: str) -> list[Column]:
-    phi, lam = F.radians(lat), F.radians(lon)
-    return [F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)]
-
-
 def _in_cells(don: DataFrame, radius_km: float) -> DataFrame:
     """Donor positions with their cell, a cube of twice the search radius."""
-    width = 2.0 * _chord(radius_km)
-    return don.withColumns({c: F.floor(x / width) for c, x in zip(_CELL, _on_sphere("d_lat", "d_lon"))})
+    width = 2.0 * chord(radius_km)
+    return don.withColumns({c: F.floor(x / width) for c, x in zip(_CELL, on_sphere("d_lat", "d_lon"))})
 
 
 def _narrow_recipients(recipients: DataFrame, scope: list[str]) -> DataFrame:
@@ -123,8 +111,8 @@ def _pairs(rec: DataFrame, don: DataFrame, scope: list[str]) -> DataFrame:
 def _within(rec: DataFrame, don: DataFrame, scope: list[str], radius_km: float) -> DataFrame:
     """Nearest donor within ``radius_km`` for recipient positions that have one; ``don`` is
     in cells for that radius."""
-    reach = _chord(radius_km)
-    for c, x in zip(_CELL, _on_sphere("r_lat", "r_lon")):
+    reach = chord(radius_km)
+    for c, x in zip(_CELL, on_sphere("r_lat", "r_lon")):
         rec = rec.withColumn(c, F.explode(F.sequence(
             F.floor((x - reach) / (2.0 * reach)), F.floor((x + reach) / (2.0 * reach)))))
     pairs = _pairs(rec, don, scope + _CELL)
@@ -140,8 +128,8 @@ def _beyond(rec: DataFrame, don: DataFrame, scope: list[str], radius_km: float)
     cells too far away to hold the nearest donor are left out.
     """
     keys = _positions(scope)
-    chord = _chord(radius_km)
-    top = max(0, math.ceil(math.log(1.0 / (2.0 * chord), 4)))
+    reach = chord(radius_km)
+    top = max(0, math.ceil(math.log(1.0 / (2.0 * reach), 4)))
     near = None
     for level in range(top, -1, -1):
         own = {c: F.floor(F.col(c) / 4 ** level) for c in _CELL}
@@ -152,7 +140,7 @@ def _beyond(rec: DataFrame, don: DataFrame, scope: list[str], radius_km: float)
         pairs = _pairs(rec, some, scope) if near is None else _pairs(
             near.select(*keys, *[F.col(f"c.{c}").alias(f"{c}_above") for c in _CELL]), some, [*scope, *above])
         # No two points of a cell are further apart than its diagonal.
-        diagonal = min(1.0, math.sqrt(3.0) * chord * 4 ** level)
+        diagonal = min(1.0, math.sqrt(3.0) * reach * 4 ** level)
         across = 2.0 * EARTH_RADIUS_KM * math.asin(diagonal) * (1.0 + 1e-9)
         cells = pairs.groupBy(*keys).agg(F.min("km").alias("least"), F.collect_list(F.struct("km", *_CELL)).alias("cells"))
         near = stage_table(cells.select(*keys, F.explode(F.filter(
