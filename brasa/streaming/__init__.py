@@ -6,6 +6,7 @@ from brasa.streaming.landed_files import (
     MANIFEST_SCHEMA,
     manifest_stream,
     read_file_table,
+    run_alert_stream,
     run_delivery_stream,
     run_feature_stream,
     run_profile_stream,
@@ -14,5 +15,5 @@ from brasa.streaming.landed_files import (
 
 __all__ = [
     "DELIVERY_SCHEMA", "MANIFEST_SCHEMA", "manifest_stream", "read_file_table",
-    "run_delivery_stream", "run_feature_stream", "run_profile_stream", "run_raw_stream",
+    "run_alert_stream", "run_delivery_stream", "run_feature_stream", "run_profile_stream", "run_raw_stream",
 ]
