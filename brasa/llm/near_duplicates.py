@@ -1,18 +1,25 @@
 """Near-duplicate documents: a Jaccard join on word shingles with a MinHash LSH forest.
 
 Every text becomes the set of its runs of five words. Texts with equal sets are one node.
-Each tree of the forest labels the nodes with a sequence of MinHash values: nodes that share
-a prefix of the sequence are candidates. All trees use one prefix length, the longest that by
-calculation finds pairs at the threshold with the target recall. Candidates that hang together are then verified: the exact similarity of
-every pair among them decides, computed in blocks so that a group of any size is spread
-over many tasks and no pair is ever written out.
+Each tree of the forest labels the nodes with a sequence of MinHash values and is a trie of
+these labels: sorted by label, the nodes below one prefix lie side by side. Nodes are compared
+below their longest common prefixes first. Prefixes are then shortened value by value until
+the links found so far show that the target recall is met.
+
+Below a prefix, two nodes are compared only where their labels as a whole agree well enough,
+and only in the first tree that brings them together, so each pair counts once. The exact
+similarity decides. Crowded prefixes are compared in blocks by many tasks, no pair is ever
+written out, and only verified links join texts to classes. Last, the nodes of a class that no
+tree has brought together are compared too, so that the links within it are complete.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -28,7 +35,10 @@ WORDS = 5
 THRESHOLD = 0.8
 TREES = 24
 DEPTH = 8  # hash values of 8 bits in a tree's label
-TARGET_RECALL = 0.995
+TARGET_RECALL = 0.998
+# Of the 192 values, those that must agree before two texts are compared. Texts at the threshold
+# share 154 on average, with a standard deviation of 5.5: one pair in a million falls below.
+LEAST_EQUAL = 127
 BLOCK_SHINGLES = 400_000  # verified against each other by one task at a time
 BLOCK_TEXTS = 2_000  # of them, as every two texts take a place in a matrix
 SLICE = 256  # rows of such a matrix that are widened to numbers at a time
@@ -41,12 +51,9 @@ _POWERS = np.array([pow(0x9E3779B97F4A7C15, i, 2 ** 64) for i in range(WORDS)],
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
-def prefix_depth(threshold: float = THRESHOLD, trees: int = TREES, target: float = TARGET_RECALL) -> int:
-    """The longest prefix that still finds pairs at ``threshold`` with the ``target`` recall."""
-    depth = DEPTH
-    while depth > 1 and 1 - (1 - threshold ** depth) ** trees < target:
-        depth -= 1
-    return depth
+def chance(similarity, depth: int):
+    """The chance that two texts share a prefix of ``depth`` values in some tree."""
+    return 1 - (1 - similarity ** depth) ** TREES
 
 
 class Shingler:
@@ -105,8 +112,8 @@ def _with_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.drop(columns="text").assign(set=[shingler.shingles(t).tobytes() for t in batch["text"]])
 
 
-def similar(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> np.ndarray:
-    """Whether the Jaccard similarity of each left set with each right one reaches ``threshold``."""
+def similarities(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The Jaccard similarity of each left set with each right one."""
     sizes = [np.array([len(s) for s in side], dtype=np.int64) for side in (left, right)]
     values, places = np.unique(np.concatenate([*left, *right]), return_inverse=True)
     owner = np.repeat(np.arange(len(left) + len(right)), np.concatenate(sizes))
@@ -120,31 +127,65 @@ def similar(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -
     column, owner = column[order], owner[order]
     for start in range(0, int(shared.sum()), 4096):
         a, b = np.searchsorted(column, (start, start + 4096))
-        m = np.zeros((len(left) + len(right), 4096), dtype=np.float32)
+        m = np.zeros((len(left) + len(right), min(4096, int(shared.sum()) - start)), dtype=np.float32)
         m[owner[a:b], column[a:b] - start] = 1
         common += m[:len(left)] @ m[len(left):].T
-    linked = np.empty(common.shape, dtype=bool)
-    for at in range(0, len(left), SLICE):
-        part = common[at:at + SLICE]
-        linked[at:at + SLICE] = part >= threshold * (sizes[0][at:at + SLICE, None] + sizes[1][None, :] - part) - 1e-3
-    return linked
+    return common / (sizes[0][:, None] + sizes[1][None, :] - common.astype(np.float64))
+
+
+def _equal_values(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many of the 8-bit values of two rows of labels agree, row by row."""
+    low, high = np.uint64(0x7F7F7F7F7F7F7F7F), np.uint64(0x8080808080808080)
+    differ = (a ^ b).view(np.uint64)
+    differ = ((differ & low) + low | differ) & high  # one bit for each value that differs
+    return TREES * DEPTH - np.bitwise_count(differ).sum(axis=1, dtype=np.int64)
+
+
+def _to_compare(group: dict[str, np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes of the two blocks of a task, and which pairs of them it is to compare: those
+    that no earlier tree and no longer prefix has brought together and whose labels agree."""
+    low, high, tree = (group[c][0] for c in ("low", "high", "tree"))
+    labels = np.stack(group["labels"])
+    left, right = (np.flatnonzero(group["block"] == block) for block in (low, high))
+    a, b = labels[left], labels[right]
+    pairs = np.zeros((len(left), len(right)), dtype=bool)
+    shift = 8 * (DEPTH - depth)
+    for at in range(0, len(left), SLICE // 4):
+        part = a[at:at + SLICE // 4]
+        met = ((part.T[:tree, :, None] >> shift) == (b.T[:tree, None, :] >> shift)).any(axis=0)
+        if depth < DEPTH:
+            met |= ((part.T[:, :, None] >> shift - 8) == (b.T[:, None, :] >> shift - 8)).any(axis=0)
+        if low == high:
+            met |= left[at:at + SLICE // 4, None] >= right
+        i, j = np.nonzero(~met)
+        pairs[at + i, j] = _equal_values(part[i], b[j]) >= LEAST_EQUAL
+    return left, right, pairs
+
 
+def _candidates(group: dict[str, np.ndarray], depth: int) -> dict[str, np.ndarray]:
+    """The nodes of a task that it has to compare with any other."""
+    left, right, pairs = _to_compare(group, depth)
+    needed = np.zeros(len(group["node"]), dtype=bool)
+    needed[left] |= pairs.any(axis=1)
+    needed[right] |= pairs.any(axis=0)
+    return {c: group[c][needed] for c in ("node", "tree", "prefix", "low", "high", "block")}
 
-def _verify(group: pd.DataFrame) -> pd.DataFrame:
-    """The links of each node of two blocks (or within one), weighted by copies, and the
-    smallest node that it hangs together with."""
+
+def _verify(group: dict[str, np.ndarray], depth: int) -> dict[str, np.ndarray]:
+    """The links of each node that a task finds, weighted by copies, the similarity of the
+    weakest, and the smallest node that it hangs together with."""
+    left, right, pairs = _to_compare(group, depth)
     sets = [np.frombuffer(s, dtype=np.uint64) for s in group["set"]]
-    nodes, copies = group["node"].to_numpy(), group["copies"].to_numpy()
-    if group["low"].iloc[0] == group["high"].iloc[0]:
-        linked = similar(sets, sets, THRESHOLD)
-        np.fill_diagonal(linked, False)
-    else:
-        first = (group["block"] == group["low"]).to_numpy()
-        linked = np.zeros((len(sets), len(sets)), dtype=bool)
-        if first.any() and not first.all():
-            across = similar([s for s, f in zip(sets, first) if f], [s for s, f in zip(sets, first) if not f], THRESHOLD)
-            linked[np.ix_(first, ~first)] = across
-            linked |= linked.T
+    nodes, copies = group["node"], group["copies"]
+    linked, weakest = np.zeros((len(nodes), len(nodes)), dtype=bool), np.ones(len(nodes))
+    if pairs.any():
+        similarity = similarities([sets[i] for i in left], [sets[i] for i in right])
+        pairs &= similarity >= THRESHOLD - 1e-9
+        similarity[~pairs] = 1
+        weakest[left] = similarity.min(axis=1)
+        weakest[right] = np.minimum(weakest[right], similarity.min(axis=0))
+        linked[np.ix_(left, right)] = pairs
+        linked |= linked.T
     slices = [linked[at:at + SLICE] for at in range(0, len(linked), SLICE)]
     links, head = np.concatenate([part @ copies for part in slices]), nodes.copy()
     while True:
@@ -153,7 +194,70 @@ def _verify(group: pd.DataFrame) -> pd.DataFrame:
         if (lowest == head).all():
             break
         head = lowest
-    return pd.DataFrame({"node": nodes, "links": links, "head": head})[links > 0]
+    return {c: v[links > 0] for c, v in {"node": nodes, "links": links, "weakest": weakest, "head": head}.items()}
+
+
+TASK = ["tree", "prefix", "low", "high"]  # two blocks of nodes below one prefix
+
+
+def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
+    """The rows of each task, from batches sorted by task."""
+    rest = None
+    for batch in batches:
+        rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        keys = rest[TASK].to_numpy()
+        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist()]
+        columns = {c: rest[c].to_numpy() for c in rest}
+        for start, stop in pairwise(cuts):
+            yield {c: v[start:stop] for c, v in columns.items()}
+        rest = rest.iloc[cuts[-1]:]
+    if rest is not None and len(rest):
+        yield {c: rest[c].to_numpy() for c in rest}
+
+
+def _by_task(step: Callable, depth: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The results of ``step`` for all tasks, some thousand rows at a time."""
+    held, rows = [], 0
+    for group in _groups(batches):
+        held.append(step(group, depth))
+        rows += len(held[-1]["node"])
+        if rows >= 5_000 or len(held) >= 5_000:
+            yield pd.DataFrame({c: np.concatenate([h[c] for h in held]) for c in held[0]})
+            held, rows = [], 0
+    if held:
+        yield pd.DataFrame({c: np.concatenate([h[c] for h in held]) for c in held[0]})
+
+
+def _prefixes(nodes: DataFrame, depth: int) -> DataFrame:
+    """The first ``depth`` values of each node's label in each tree."""
+    return nodes.select("node", "shingles", F.posexplode("labels").alias("tree", "label")).select(
+        "node", "shingles", "tree", F.shiftright("label", 8 * (DEPTH - depth)).alias("prefix"))
+
+
+def _links_below(paths: DataFrame, nodes: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
+    """The links between nodes of equal ``tree`` and ``prefix`` that neither an earlier tree nor
+    a prefix of more than ``depth`` values brings together, summed up by task and node."""
+    crowded = paths.groupBy("tree", "prefix").agg(F.count("*").alias("nodes"), F.sum("shingles").alias("shingles")).where(
+        "nodes > 1").select("tree", "prefix", F.ceil(F.greatest(
+            F.col("shingles") / BLOCK_SHINGLES, F.col("nodes") / BLOCK_TEXTS)).cast("int").alias("blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    members = (paths.join(crowded, ["tree", "prefix"])
+               .select("node", "tree", "prefix", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"), other)
+               .select("node", "tree", "prefix", F.least("block", "other").alias("low"),
+                       F.greatest("block", "other").alias("high"), "block")
+               .join(nodes.select("node", "labels"), "node"))
+    near = members.repartition(*TASK).sortWithinPartitions(*TASK).mapInPandas(
+        partial(_by_task, _candidates, depth), "node long, tree int, prefix long, low int, high int, block int")
+
+    # Each text is read and cut into shingles once, then sent to the tasks that compare it.
+    tasks = near.groupBy("node").agg(F.collect_list(F.struct(*TASK, "block")).alias("tasks"))
+    sets = (texts.join(tasks.join(nodes.select("node", "copies", "labels"), "node"), F.col("row") == F.col("node"))
+            .select("node", "copies", "labels", "tasks", "text").mapInPandas(
+                _with_shingles, "node long, copies long, labels array<long>, "
+                "tasks array<struct<tree int, prefix long, low int, high int, block int>>, set binary"))
+    return (sets.select("node", "copies", "labels", "set", F.explode("tasks").alias("task"))
+            .select("node", "copies", "labels", "set", "task.*").repartition(*TASK).sortWithinPartitions(*TASK)
+            .mapInPandas(partial(_by_task, _verify, depth), "node long, links long, weakest double, head long"))
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -170,35 +274,25 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     sketches = stage_table(texts.select("row", "text").mapInPandas(
         _sketch, "row long, shingles long, same binary, labels array<long>"), "sketches")
     spoken = sketches.where("shingles > 0")
-    nodes = stage_table(spoken.groupBy("same").agg(
-        F.min("row").alias("node"), F.count("*").alias("copies")), "nodes")
-
-    # Candidates: nodes with an equal prefix in a tree hang on the smallest of them.
-    label = F.shiftright("label", 8 * (DEPTH - prefix_depth()))
-    branches = spoken.join(nodes, spoken["row"] == nodes["node"]).select(
-        "node", F.posexplode("labels").alias("tree", "label")).select("node", F.xxhash64("tree", label).alias("branch"))
-    branches = stage_table(branches, "branches")
-    heads = branches.groupBy("branch").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last")
-    candidates = branches.join(heads, "branch").where("node > head").select("node", "head")
-    clusters = connected_components(candidates)
-
-    members = clusters.join(nodes, "node").join(sketches.select(F.col("row").alias("node"), "shingles"), "node")
-    sizes = members.groupBy("component").agg(F.ceil(F.greatest(
-        F.sum("shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS)).cast("int").alias("blocks"))
-    members = stage_table(members.join(sizes, "component").withColumn(
-        "block", F.pmod(F.xxhash64("node"), "blocks").cast("int")), "members")
-    sets = (texts.select("row", "text").join(members, F.col("row") == F.col("node"))
-            .select("node", "component", "copies", "block", "blocks", "text")
-            .mapInPandas(_with_shingles, "node long, component long, copies long, block int, blocks int, set binary"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = (sets.withColumn("other", other).withColumn("low", F.least("block", "other"))
-             .withColumn("high", F.greatest("block", "other")).drop("blocks", "other"))
-    verified = stage_table(pairs.groupBy("component", "low", "high").applyInPandas(
-        _verify, "node long, links long, head long"), "verified")
-
-    classes = connected_components(verified.select("node", "head"))
-    links = verified.groupBy("node").agg(F.sum("links").alias("links"))
-    known = nodes.join(classes, "node", "left").join(links, "node", "left").select(
+    copies = spoken.groupBy("same").agg(F.min("row").alias("node"), F.count("*").alias("copies"))
+    nodes = stage_table(copies.join(spoken.select(F.col("row").alias("node"), "shingles", "labels"), "node"), "nodes")
+
+    found = None
+    for depth in range(DEPTH, 0, -1):
+        links = stage_table(_links_below(_prefixes(nodes, depth), nodes, texts.select("row", "text"), depth), "links")
+        found = links if found is None else found.unionByName(links)
+        # A link of this similarity stands for as many as its chance to be found says. Each
+        # text counts once, with its weakest link.
+        weakest = found.groupBy("node").agg(F.min("weakest").alias("similarity"))
+        recall = weakest.agg(F.count("*") / F.sum(1 / chance(F.col("similarity"), depth))).first()[0]
+        if (recall or chance(THRESHOLD, depth)) >= TARGET_RECALL:
+            break
+
+    classes = stage_table(connected_components(found.select("node", "head")), "classes")
+    within = classes.join(nodes, "node").select("node", "shingles", F.lit(TREES).alias("tree"), F.col("component").alias("prefix"))
+    found = found.unionByName(_links_below(within, nodes, texts.select("row", "text"), depth))
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    known = nodes.select("same", "node", "copies").join(classes, "node", "left").join(links, "node", "left").select(
         "same", F.coalesce("component", "node").alias("class"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     rows = stage_table(texts.select("row", "id").join(sketches.select("row", F.when(F.col("shingles") > 0, F.col("same")).alias("same")), "row")
                        .join(known, "same", "left").select("row", "id", F.coalesce("class", "row").alias("class"),

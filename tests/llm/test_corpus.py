@@ -109,9 +109,9 @@ def test_links_equal_those_of_all_pairs(spark, documents, monkeypatch):
 def test_many_short_similar_texts_are_verified_in_small_blocks(spark, monkeypatch):
     verify = near_duplicates._verify
 
-    def bounded(group):
-        assert len(group) <= 5_000
-        return verify(group)
+    def bounded(group, depth):
+        assert len(group["node"]) <= 5_000
+        return verify(group, depth)
 
     monkeypatch.setattr(near_duplicates, "_verify", bounded)
     words = " ".join(f"w{i}" for i in range(19))  # made up: a template that ends in a number
@@ -120,6 +120,38 @@ def test_many_short_similar_texts_are_verified_in_small_blocks(spark, monkeypatc
     assert (got.n_links == 7_999).all() and (got.class_id == 0).all() and got.kept.sum() == 1
 
 
+def test_shared_boilerplate_joins_no_texts(spark, monkeypatch):
+    pick = random.Random(8)
+    site = _text(pick, 60)  # made up: pages that share 60 of 100 words, two of them also the rest
+    texts = [f"{site} {_text(pick, 40)}" for _ in range(1_500)]
+    texts += [f"{texts[0]} more", f"{texts[7]} more words"]
+    docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "row long, doc_id long, text string")
+
+    def none_of_them(group, depth):
+        assert len(group["node"]) <= 20
+        return verify(group, depth)
+
+    verify = near_duplicates._verify
+    monkeypatch.setattr(near_duplicates, "_verify", none_of_them)
+    got = near_duplicates.near_duplicate_classes(docs).where("n_links > 0").toPandas()
+    assert sorted(zip(got.doc_id, got.class_id)) == [(0, 0), (7, 7), (1500, 0), (1501, 7)]
+
+
+def test_most_links_at_the_threshold_are_found(spark):
+    pick = random.Random(9)
+    texts = []  # made up: pairs of texts that share 80% to 85% of their shingles
+    for _ in range(400):
+        words = _text(pick, 204).split()
+        texts += [" ".join(words), " ".join(words[:182 + pick.randrange(6)] + _text(pick, 22).split())]
+    docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "row long, doc_id long, text string")
+    shingler, linked = near_duplicates.Shingler(), 0
+    for a, b in zip(texts[::2], texts[1::2]):
+        a, b = set(shingler.shingles(a).tolist()), set(shingler.shingles(b).tolist())
+        linked += 2 * (len(a & b) >= 0.8 * len(a | b))
+    assert linked > 500
+    assert near_duplicates.near_duplicate_classes(docs).where("n_links = 1").count() >= 0.99 * linked
+
+
 @pytest.mark.parametrize("job", [
     lambda spark, folder: line_dedup.drop_repeated_lines(spark.read.parquet(f"{folder}/documents.parquet")),
     lambda spark, folder: near_duplicates.similar_documents(spark, folder),
