@@ -249,13 +249,13 @@ def _links_below(paths: DataFrame, nodes: DataFrame, texts: DataFrame, depth: in
     near = members.repartition(*TASK).sortWithinPartitions(*TASK).mapInPandas(
         partial(_by_task, _candidates, depth), "node long, tree int, prefix long, low int, high int, block int")
 
-    # Each text is read and cut into shingles once, then sent to the tasks that compare it.
-    tasks = near.groupBy("node").agg(F.collect_list(F.struct(*TASK, "block")).alias("tasks"))
-    sets = (texts.join(tasks.join(nodes.select("node", "copies", "labels"), "node"), F.col("row") == F.col("node"))
-            .select("node", "copies", "labels", "tasks", "text").mapInPandas(
-                _with_shingles, "node long, copies long, labels array<long>, "
-                "tasks array<struct<tree int, prefix long, low int, high int, block int>>, set binary"))
-    return (sets.select("node", "copies", "labels", "set", F.explode("tasks").alias("task"))
+    # Each text is read and cut into shingles once, then sent to the tasks that compare it. The
+    # tasks are stored first: while they are few, Spark then knows it and moves no other text.
+    tasks = stage_table(near.groupBy("node").agg(F.collect_list(F.struct(*TASK, "block")).alias("tasks")), "tasks")
+    sets = texts.join(tasks, F.col("row") == F.col("node")).select("node", "tasks", "text").mapInPandas(
+        _with_shingles, "node long, tasks array<struct<tree int, prefix long, low int, high int, block int>>, set binary")
+    return (sets.join(nodes.select("node", "copies", "labels"), "node")
+            .select("node", "copies", "labels", "set", F.explode("tasks").alias("task"))
             .select("node", "copies", "labels", "set", "task.*").repartition(*TASK).sortWithinPartitions(*TASK)
             .mapInPandas(partial(_by_task, _verify, depth), "node long, links long, weakest double, head long"))
 
