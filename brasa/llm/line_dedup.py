@@ -76,7 +76,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lie in a run of at least ``min_words`` words which also stands further ahead, in an
     earlier document (by id, null last, then row) or earlier in the same one."""
     lines = stage_table(_lines(docs, id_col, text_col), "lines")
-    often = lines.groupBy("h").agg(F.count("*").alias("n")).where("n > 1").select("h")
+    # Counts are stored before they meet their rows again: Spark splits the rows of a very common
+    # key over several tasks only where both sides of a join are read as they are.
+    often = stage_table(lines.groupBy("h").agg(F.count("*").alias("n")).where("n > 1").select("h"), "common_lines")
     by_row = Window.partitionBy("row").orderBy("i")
     repeated = stage_table(lines.join(often, "h").withColumn(
         "stretch", F.col("i") - F.row_number().over(by_row)), "repeated_lines")
@@ -103,7 +105,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     for more in keyed[1:]:
         found = found.unionByName(more)
     found = stage_table(found.withColumn("place", F.struct(F.col("id").isNull(), "id", "row", "i")), "line_keys")
-    first = found.groupBy(key).agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = stage_table(found.groupBy(key).agg(F.min("place").alias("first"), F.count("*").alias("n"))
+                        .where("n > 1").drop("n"), "first_places")
     later = found.join(first, key).where(F.col("place") > F.col("first"))
     gone = later.select("row", F.explode(F.sequence("i", F.col("i") + F.col("length") - 1)).alias("i")).distinct()
     return repeated.join(gone, ["row", "i"]).groupBy("row").agg(F.collect_list("line_no").alias("gone"))
