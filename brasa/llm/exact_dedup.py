@@ -1,10 +1,10 @@
-"""Exact deduplication with an extendible-hash index on shared files.
+"""Exact deduplication by hash and bytes, with the result stored in buckets.
 
-Texts are keyed by a 64-bit hash of their normalised form. A directory maps the leading
-bits of a key to a bucket; it doubles, and an overfull bucket splits, until every bucket
-holds at most ``bucket_rows`` rows or the bits run out. The index is stored in ranges of
-(bucket, key), each written by the task that owns it. Texts under one key are chained:
-they share an entry only if their bytes are equal.
+Texts are grouped by a 64-bit hash of their normalised form and by that form itself, so
+texts that share a hash share an entry only if they are equal. The entries are stored in the
+order of an extendible directory, which maps the leading bits of a key to a bucket: it
+doubles, and an overfull bucket splits, until every bucket holds at most ``bucket_rows``
+rows or the bits run out. The directory finds no copies; the grouping does.
 """
 
 from __future__ import annotations
