@@ -9,9 +9,10 @@ from collections import Counter
 import numpy as np
 
 from brasa.operators.components import connected_components
-from brasa.operators.fires import fire_events
+from brasa.operators.fires import _neighbours, fire_events
 from brasa.plans.fires import delivery_changes
 from brasa.schema import DETECTION_COLUMNS
+from brasa.session import on_store, scratch_scope
 
 
 def test_components_of_paths_and_stars(spark):
@@ -20,6 +21,21 @@ def test_components_of_paths_and_stars(spark):
     assert got == {**{i: 0 for i in range(41)}, **{100 + i: 100 for i in range(30)}}
 
 
+def test_components_keep_only_the_last_round_stored(spark):
+    with scratch_scope(spark, "rounds") as root:
+        found = connected_components(spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long"))
+        store, path = on_store(spark, root)
+        assert len(store.listStatus(path)) == 1 and found.count() == 21
+
+
+def test_cells_in_reach_meet_once(spark):
+    at = np.random.default_rng(5).integers(-20, 20, (300, 2))
+    cells = spark.createDataFrame([(i, [], int(x), int(d)) for i, (x, d) in enumerate(at)], "node long, spots array<double>, x long, day long")
+    got = [tuple(r) for r in _neighbours(cells, {"x": 2, "day": 0}).select("node", "other").collect()]
+    want = {(i, j) for i in range(300) for j in range(i + 1, 300) if abs(at[i][0] - at[j][0]) <= 2 and at[i][1] == at[j][1]}
+    assert len(got) == len(want) and set(got) == want
+
+
 def test_fires_are_what_links_connect(spark):
     rng = np.random.default_rng(4)  # made up: detections in a small area over ten days, some in one place
     n = 600
