@@ -11,7 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from brasa.schema import DETECTION_COLUMNS, RAW_TEXT_SCHEMA
-from brasa.streaming import DELIVERY_SCHEMA, read_file_table, run_profile_stream, run_raw_stream
+from brasa.streaming import (DELIVERY_SCHEMA, read_file_table, run_alert_stream, run_delivery_stream, run_feature_stream,
+                             run_profile_stream, run_raw_stream)
 from brasa.streaming.landed_files import process_deliveries
 
 _MANIFEST = pa.schema([("source_file", pa.string()), ("arrived_at", pa.timestamp("us")),
@@ -66,6 +67,41 @@ def test_raw_and_profile_streams_survive_restart_and_replay(spark):
     assert prof == {"a.csv": (2, 1), "empty.csv": (0, 0), "b.csv": (3, 1), "late.csv": (1, 0)}
 
 
+def _landed(spark, root, n):
+    """A landing area of ``n`` files with one made-up line each."""
+    os.makedirs(f"{root}/manifest")
+    spark.createDataFrame([_line(i, f"{i}.csv", 1) for i in range(n)], RAW_TEXT_SCHEMA).write.partitionBy(
+        "source_file").parquet(f"{root}/lines")
+    for i in range(n):
+        _announce(f"{root}/manifest", i, f"{i}.csv", dt.datetime(2024, 8, 1, i))
+    return f"{root}/manifest", f"{root}/lines"
+
+
+def test_features_of_waiting_files_finish_in_order_and_resume(spark, tmp_path, monkeypatch):
+    from brasa.streaming import landed_files
+
+    manifest, lines = _landed(spark, str(tmp_path), 4)
+    write, finished = landed_files._write_files, []
+
+    def stopping(rows, output):  # stops once, before the third file is finished
+        if output == str(tmp_path / "out"):
+            if len(finished) == 2:
+                finished.append("stop")
+                raise RuntimeError("stopped")
+            finished.append(rows.select("source_file").first()[0])
+        write(rows, output)
+
+    monkeypatch.setattr(landed_files, "_write_files", stopping)
+    run = lambda: run_feature_stream(spark, manifest, lines, str(tmp_path / "out"), str(tmp_path / "check"))
+    try:
+        run().awaitTermination()
+    except Exception as stop:
+        assert "stopped" in str(stop)
+    run().awaitTermination()
+    assert finished == ["0.csv", "1.csv", "stop", "2.csv", "3.csv"]
+    assert read_file_table(spark, str(tmp_path / "out")).count() == 4
+
+
 def test_a_later_delivery_replaces_its_file_whenever_it_is_processed(spark, tmp_path):
     # Made-up deliveries: a.csv comes three times, the last time without a valid line.
     head = ",".join(DETECTION_COLUMNS)
