@@ -77,6 +77,21 @@ def _landed(spark, root, n):
     return f"{root}/manifest", f"{root}/lines"
 
 
+def test_waiting_deliveries_share_a_micro_batch(spark, tmp_path):
+    (tmp_path / "manifest").mkdir()
+    line = ",".join(map(str, _line(0, "", 0)[3:]))  # made up
+    for i in range(10):
+        folder = tmp_path / "in" / f"delivery_id={i}" / f"source_file={i}.csv"
+        folder.mkdir(parents=True)
+        (folder / "part-0.txt").write_text(",".join(DETECTION_COLUMNS) + "\n" + line)
+        pq.write_table(pa.table({"source_file": [f"{i}.csv"], "delivery_id": [i], "arrived_at": pa.array([dt.datetime(2024, 8, 1, i)], pa.timestamp("us"))}),
+                       tmp_path / "manifest" / f"{i}.parquet")
+    query = run_delivery_stream(spark, str(tmp_path / "manifest"), str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "check"))
+    query.awaitTermination()
+    assert {p["batchId"] for p in query.recentProgress if p["numInputRows"]} == {0}
+    assert read_file_table(spark, str(tmp_path / "out")).count() == 10
+
+
 def test_features_of_waiting_files_finish_in_order_and_resume(spark, tmp_path, monkeypatch):
     from brasa.streaming import landed_files
 
