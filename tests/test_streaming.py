@@ -77,6 +77,15 @@ def _landed(spark, root, n):
     return f"{root}/manifest", f"{root}/lines"
 
 
+def test_waiting_files_share_a_micro_batch(spark, tmp_path):
+    manifest, lines = _landed(spark, str(tmp_path), 12)
+    for name, run in {"profile": run_profile_stream}.items():
+        query = run(spark, manifest, lines, f"{tmp_path}/{name}", f"{tmp_path}/{name}-check")
+        query.awaitTermination()
+        assert {p["batchId"] for p in query.recentProgress if p["numInputRows"]} == {0}
+    assert read_file_table(spark, f"{tmp_path}/profile").count() == 12
+
+
 def test_waiting_deliveries_share_a_micro_batch(spark, tmp_path):
     (tmp_path / "manifest").mkdir()
     line = ",".join(map(str, _line(0, "", 0)[3:]))  # made up
