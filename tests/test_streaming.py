@@ -79,11 +79,11 @@ def _landed(spark, root, n):
 
 def test_waiting_files_share_a_micro_batch(spark, tmp_path):
     manifest, lines = _landed(spark, str(tmp_path), 12)
-    for name, run in {"profile": run_profile_stream}.items():
+    for name, run in {"raw": run_raw_stream, "profile": run_profile_stream}.items():
         query = run(spark, manifest, lines, f"{tmp_path}/{name}", f"{tmp_path}/{name}-check")
         query.awaitTermination()
         assert {p["batchId"] for p in query.recentProgress if p["numInputRows"]} == {0}
-    assert read_file_table(spark, f"{tmp_path}/profile").count() == 12
+    assert read_file_table(spark, f"{tmp_path}/raw").count() == read_file_table(spark, f"{tmp_path}/profile").count() == 12
 
 
 def test_waiting_deliveries_share_a_micro_batch(spark, tmp_path):
