@@ -79,7 +79,8 @@ def _landed(spark, root, n):
 
 def test_waiting_files_share_a_micro_batch(spark, tmp_path):
     manifest, lines = _landed(spark, str(tmp_path), 12)
-    for name, run in {"raw": run_raw_stream, "profile": run_profile_stream}.items():
+    for name, run in {"raw": run_raw_stream, "profile": run_profile_stream,
+                      "alerts": lambda s, m, l, out, check: run_alert_stream(s, m, l, f"{tmp_path}/sums", out, check)}.items():
         query = run(spark, manifest, lines, f"{tmp_path}/{name}", f"{tmp_path}/{name}-check")
         query.awaitTermination()
         assert {p["batchId"] for p in query.recentProgress if p["numInputRows"]} == {0}
