@@ -65,10 +65,15 @@ def donor_candidates(donors: DataFrame, recipients: DataFrame,
             .select(F.col("row_id").alias("recipient_row_id"), "candidates"))
 
 
+def _width(radius_km: float) -> float:
+    """Edge of a cell: four times the search radius, so that a recipient is copied to one or two
+    cells in each direction."""
+    return 4.0 * chord(radius_km)
+
+
 def _in_cells(don: DataFrame, radius_km: float) -> DataFrame:
-    """Donor positions with their cell, a cube of twice the search radius."""
-    width = 2.0 * chord(radius_km)
-    return don.withColumns({c: F.floor(x / width) for c, x in zip(_CELL, on_sphere("d_lat", "d_lon"))})
+    """Donors with their cell, a cube of four times the search radius."""
+    return don.withColumns({c: F.floor(x / _width(radius_km)) for c, x in zip(_CELL, on_sphere("d_lat", "d_lon"))})
 
 
 def _narrow_recipients(recipients: DataFrame, scope: list[str]) -> DataFrame:
@@ -90,10 +95,12 @@ def _narrow_donors(donors: DataFrame, scope: list[str]) -> DataFrame:
 def _donor_positions(don: DataFrame, scope: list[str]) -> DataFrame:
     """One donor per scope key and distinct position: the one that wins any tie
     (smallest source_file, then line_no). Co-located donors are equally far from
-    every recipient, so the others can never be chosen."""
+    every recipient, so the others can never be chosen. Donors are dealt out by scope and
+    cell, as the search needs them, so they are shuffled once."""
     winner = ["d_source_file", "d_line_no", "donor_row_id"] + [f"d_{m}" for m in MEASURES]
-    best = don.groupBy(*scope, "d_lat", "d_lon").agg(F.min(F.struct(*winner)).alias("w"))
-    return best.select(*scope, "d_lat", "d_lon", *[F.col(f"w.{f}").alias(f) for f in winner])
+    best = (don.repartition(*scope, *_CELL).groupBy(*scope, *_CELL, "d_lat", "d_lon")
+            .agg(F.min(F.struct(*winner)).alias("w")))
+    return best.select(*scope, *_CELL, "d_lat", "d_lon", *[F.col(f"w.{f}").alias(f) for f in winner])
 
 
 def _best(pairs: DataFrame, keys: list[str]) -> DataFrame:
@@ -111,10 +118,9 @@ def _pairs(rec: DataFrame, don: DataFrame, scope: list[str]) -> DataFrame:
 def _within(rec: DataFrame, don: DataFrame, scope: list[str], radius_km: float) -> DataFrame:
     """Nearest donor within ``radius_km`` for recipient positions that have one; ``don`` is
     in cells for that radius."""
-    reach = chord(radius_km)
+    reach, width = chord(radius_km), _width(radius_km)
     for c, x in zip(_CELL, on_sphere("r_lat", "r_lon")):
-        rec = rec.withColumn(c, F.explode(F.sequence(
-            F.floor((x - reach) / (2.0 * reach)), F.floor((x + reach) / (2.0 * reach)))))
+        rec = rec.withColumn(c, F.explode(F.sequence(F.floor((x - reach) / width), F.floor((x + reach) / width))))
     pairs = _pairs(rec, don, scope + _CELL)
     return _best(pairs.filter(F.col("km") <= F.lit(float(radius_km))), _positions(scope))
 
@@ -128,8 +134,8 @@ def _beyond(rec: DataFrame, don: DataFrame, scope: list[str], radius_km: float)
     cells too far away to hold the nearest donor are left out.
     """
     keys = _positions(scope)
-    reach = chord(radius_km)
-    top = max(0, math.ceil(math.log(1.0 / (2.0 * reach), 4)))
+    width = _width(radius_km)
+    top = max(0, math.ceil(math.log(1.0 / width, 4)))
     near = None
     for level in range(top, -1, -1):
         own = {c: F.floor(F.col(c) / 4 ** level) for c in _CELL}
@@ -140,8 +146,8 @@ def _beyond(rec: DataFrame, don: DataFrame, scope: list[str], radius_km: float)
         pairs = _pairs(rec, some, scope) if near is None else _pairs(
             near.select(*keys, *[F.col(f"c.{c}").alias(f"{c}_above") for c in _CELL]), some, [*scope, *above])
         # No two points of a cell are further apart than its diagonal.
-        diagonal = min(1.0, math.sqrt(3.0) * reach * 4 ** level)
-        across = 2.0 * EARTH_RADIUS_KM * math.asin(diagonal) * (1.0 + 1e-9)
+        half_diagonal = min(1.0, math.sqrt(3.0) * width / 2.0 * 4 ** level)
+        across = 2.0 * EARTH_RADIUS_KM * math.asin(half_diagonal) * (1.0 + 1e-9)
         cells = pairs.groupBy(*keys).agg(F.min("km").alias("least"), F.collect_list(F.struct("km", *_CELL)).alias("cells"))
         near = stage_table(cells.select(*keys, F.explode(F.filter(
             "cells", lambda c: c["km"] <= F.col("least") + across)).alias("c")), "near_cells")
@@ -170,7 +176,7 @@ def nearest_donors(donors: DataFrame, recipients: DataFrame, scope: list[str] =
     # a busy municipality-day holds.
     rec_pos = rec.select(*keys).distinct()
     radius = REPAIR_RADIUS_KM if within_km is None else within_km
-    don = _in_cells(_donor_positions(_narrow_donors(donors, scope), scope), radius)
+    don = _donor_positions(_in_cells(_narrow_donors(donors, scope), radius), scope)
     if within_km is not None:
         found = _within(rec_pos, don, scope, radius)
     else:

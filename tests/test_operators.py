@@ -266,3 +266,22 @@ def test_months_are_set_against_the_year_before(spark):
     assert {tuple(r) for r in monthly_history(daily).collect()} == {
         ("x", 2023, 8, 2, 1, 3.0, None), ("x", 2024, 8, 1, 1, 5.0, 3.0), ("x", 2024, 9, 1, 0, 7.0, None),
         ("y", 2024, 8, 1, 1, 9.0, None), ("x", 2026, 8, 1, 1, 1.0, None)}
+
+
+def _exchanges(df):
+    """The shuffles by key that ``df`` plans when nothing is small enough to broadcast."""
+    df.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        df.sparkSession.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_donors_are_shuffled_once(spark, tables_dir):
+    from brasa.operators.quality import validity_split
+    from brasa.operators.repair import radius_match
+    from brasa.plans.common import typed
+
+    lines = _exchanges(radius_match(*validity_split(typed(spark, tables_dir))))
+    assert lines and not any("d_lat" in line for line in lines)  # by cell, and not by position before
