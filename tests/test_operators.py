@@ -285,3 +285,10 @@ def test_donors_are_shuffled_once(spark, tables_dir):
 
     lines = _exchanges(radius_match(*validity_split(typed(spark, tables_dir))))
     assert lines and not any("d_lat" in line for line in lines)  # by cell, and not by position before
+
+
+def test_repeats_move_no_text_of_lines(spark, tables_dir):
+    from brasa.plans.detections import repeated_detections
+
+    lines = _exchanges(repeated_detections(spark, tables_dir))
+    assert lines and not any("_DataHora" in line for line in lines)
