@@ -177,3 +177,17 @@ def test_few_actions_write_few_rows_and_versions_stay(spark, tmp_path):
     assert state("monday") == monday and state() == tuesday and record_versions.read_version(spark, root).count() == 1000
     with pytest.raises(ValueError):
         record_versions.read_version(spark, root, "sunday")
+
+
+def test_staged_tables_are_small(spark):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from brasa.session import scratch_scope
+    from brasa.sinks import stage_table
+
+    with scratch_scope(spark, "small") as root:
+        stage_table(spark.range(10), "numbers")
+        files = glob.glob(f"{root.removeprefix('file:')}/*/*.parquet")
+        assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
