@@ -9,7 +9,6 @@ from brasa.operators.quality import validity_split
 from brasa.plans.common import hotspots, staged_typed
 from brasa.plans.daily_sql import repair_ctes
 from brasa.session import fresh_path
-from brasa.sinks import stage_table
 
 _REPAIRED_COLS = ("row_id, source_file, line_no, DataHora, Data, Satelite, Pais, Estado, "
                   "Municipio, Bioma, DiaSemChuva, Precipitacao, RiscoFogo, FRP, Latitude, "
@@ -57,10 +56,9 @@ def radius_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spatial_repair(spark: SparkSession, tables_dir: str, unrepaired: str | None = None) -> DataFrame:
     """Invalid detections repaired from their nearest donor within 5 km. Those that no donor
     can repair are stored in the new folder ``unrepaired``."""
-    donors, recipients = _split(spark, tables_dir)
-    matches = stage_table(ops.radius_match(donors, recipients), "donor_matches")
-    ops.unrepairable_rows(recipients, matches).write.parquet(unrepaired or fresh_path(spark, "unrepaired"))
-    return ops.spatial_repair(recipients, matches)
+    matched = ops.with_donors(*_split(spark, tables_dir))
+    ops.unrepairable_rows(matched).write.parquet(unrepaired or fresh_path(spark, "unrepaired"))
+    return ops.spatial_repair(matched)
 
 
 def sentinel_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,13 +69,12 @@ def sentinel_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unrepairable_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invalid detections that no donor within 5 km can repair."""
-    donors, recipients = _split(spark, tables_dir)
-    return ops.unrepairable_rows(recipients, ops.radius_match(donors, recipients)).select("row_id")
+    return ops.unrepairable_rows(ops.with_donors(*_split(spark, tables_dir))).select("row_id")
 
 
 def union_valid_repaired(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid detections plus complete repaired ones, with their origin."""
     donors, recipients = _split(spark, tables_dir)
-    repaired = ops.spatial_repair(recipients, ops.radius_match(donors, recipients))
+    repaired = ops.spatial_repair(ops.with_donors(donors, recipients))
     return ops.union_valid_repaired(donors, repaired.drop("donor_row_id", "distance_km")).select(
         "row_id", "origin")

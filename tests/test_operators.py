@@ -292,3 +292,20 @@ def test_repeats_move_no_text_of_lines(spark, tables_dir):
 
     lines = _exchanges(repeated_detections(spark, tables_dir))
     assert lines and not any("_DataHora" in line for line in lines)
+
+
+def test_a_repair_shuffles_each_side_once(spark, tables_dir, monkeypatch):
+    from brasa.operators import repair
+    from brasa.operators.quality import validity_split
+    from brasa.plans.common import typed
+
+    planned = []
+    monkeypatch.setattr(repair, "stage_table", lambda table, name: planned.extend(_exchanges(table)) or table)
+    donors, recipients = validity_split(typed(spark, tables_dir))
+    repair.with_donors(donors, recipients)
+    assert len(planned) == 3  # donors, distinct positions of recipients, recipients
+    monkeypatch.undo()
+    matched = repair.with_donors(donors, recipients)
+    assert matched.count() == recipients.count()
+    found = {(r.recipient_row_id, r.donor_row_id, r.km) for r in repair.radius_match(donors, recipients).collect()}
+    assert found == {(r.row_id, r.donor_row_id, r.km) for r in matched.where("donor_row_id IS NOT NULL").collect()}
