@@ -309,3 +309,12 @@ def test_a_repair_shuffles_each_side_once(spark, tables_dir, monkeypatch):
     assert matched.count() == recipients.count()
     found = {(r.recipient_row_id, r.donor_row_id, r.km) for r in repair.radius_match(donors, recipients).collect()}
     assert found == {(r.row_id, r.donor_row_id, r.km) for r in matched.where("donor_row_id IS NOT NULL").collect()}
+
+
+def test_plain_numbers_are_not_looked_up_by_character(spark):
+    texts = ["1", "-5.25", "+.5", "5.", "1e5", "0x1p3", "0X1p3", "-0x1.8p1", "/5", "5/", "1-2", "+", ".", "5:", "\x015", "5\x01"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", decimal_or_null("t").alias("x"))
+    want = {"1": 1.0, "-5.25": -5.25, "+.5": 0.5, "5.": 5.0, "1e5": 1e5}
+    assert {r.t: r.x for r in df.collect()} == {t: want.get(t) for t in texts}
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("substring") < plan.index("translate")  # only tried where the first test fails
