@@ -37,10 +37,9 @@ def feature_engineering(daily: DataFrame, scope: list[str] | None = None,
     current row unless ``lagged``. Columns come in feature-table order, after any
     scope columns.
     """
-    out = with_risk_category(daily)
-    out = with_interactions(with_calendar(out))
-    out = minmax_normalize(out, scope=scope)
-    out = rolling_features(out, lagged=lagged, scope=scope)
+    # The rolling features shuffle the table, so what a row gives by itself is added after them.
+    out = rolling_features(minmax_normalize(daily, scope=scope), lagged=lagged, scope=scope)
+    out = with_interactions(with_calendar(with_risk_category(out)))
     return out.select(*(list(scope or []) + FEATURE_COLUMNS))
 
 

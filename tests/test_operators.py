@@ -318,3 +318,19 @@ def test_plain_numbers_are_not_looked_up_by_character(spark):
     assert {r.t: r.x for r in df.collect()} == {t: want.get(t) for t in texts}
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("substring") < plan.index("translate")  # only tried where the first test fails
+
+
+def test_rolling_features_shuffle_only_what_they_need(spark):
+    from brasa.operators.features import feature_engineering
+
+    daily = spark.createDataFrame([(dt.date(2024, 8, d), "x", *[float(d)] * 6) for d in range(1, 9)], "Data date, "
+                                  "Municipio string, FRP double, RiscoFogo double, DiaSemChuva double, "
+                                  "Precipitacao double, Latitude double, Longitude double")
+    features = feature_engineering(daily)
+    plan = features._jdf.queryExecution().optimizedPlan()
+    while "Window" not in plan.nodeName():
+        plan = plan.children().head()
+    while "Window" in plan.nodeName():
+        plan = plan.children().head()
+    assert len(plan.output().mkString(",").split(",")) <= len(daily.columns) + 2  # and the scaled position
+    assert features.count() == 8
