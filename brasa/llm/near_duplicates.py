@@ -234,6 +234,20 @@ def _prefixes(nodes: DataFrame, depth: int) -> DataFrame:
         "node", "shingles", "tree", F.shiftright("label", 8 * (DEPTH - depth)).alias("prefix"))
 
 
+def _named_texts(texts: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``row`` is a ``node`` of ``tasks``, chosen while they are read.
+
+    The nodes are sent to every task as bitmaps, one bit for each row, so that no other text is
+    moved however many nodes there are.
+    """
+    named = tasks.groupBy(F.bitmap_bucket_number("node").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("node")).alias("bits"))
+    place = F.bitmap_bit_position("row")
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (texts.withColumn("bucket", F.bitmap_bucket_number("row")).join(F.broadcast(named), "bucket")
+            .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*texts.columns))
+
+
 def _links_below(paths: DataFrame, nodes: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
     """The links between nodes of equal ``tree`` and ``prefix`` that neither an earlier tree nor
     a prefix of more than ``depth`` values brings together, summed up by task and node."""
@@ -250,9 +264,9 @@ def _links_below(paths: DataFrame, nodes: DataFrame, texts: DataFrame, depth: in
         partial(_by_task, _candidates, depth), "node long, tree int, prefix long, low int, high int, block int")
 
     # Each text is read and cut into shingles once, then sent to the tasks that compare it. The
-    # tasks are stored first: while they are few, Spark then knows it and moves no other text.
+    # tasks are stored first, as they also tell which texts are needed.
     tasks = stage_table(near.groupBy("node").agg(F.collect_list(F.struct(*TASK, "block")).alias("tasks")), "tasks")
-    sets = texts.join(tasks, F.col("row") == F.col("node")).select("node", "tasks", "text").mapInPandas(
+    sets = _named_texts(texts, tasks).join(tasks, F.col("row") == F.col("node")).select("node", "tasks", "text").mapInPandas(
         _with_shingles, "node long, tasks array<struct<tree int, prefix long, low int, high int, block int>>, set binary")
     return (sets.join(nodes.select("node", "copies", "labels"), "node")
             .select("node", "copies", "labels", "set", F.explode("tasks").alias("task"))

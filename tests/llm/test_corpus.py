@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from brasa import session
@@ -106,6 +107,18 @@ def test_links_equal_those_of_all_pairs(spark, documents, monkeypatch):
     assert got.kept.sum() == len(got[["class_id"]].assign(alone=got.row.where(got.n_links == 0)).drop_duplicates())
 
 
+def test_only_texts_to_compare_are_moved(spark, capsys):
+    rows = spark.range(70_000).union(spark.range(2 ** 33, 2 ** 33 + 40_000))
+    texts = rows.select(F.col("id").alias("row"), F.concat(F.lit("text "), "id").alias("text"))
+    tasks = rows.where("id % 7 = 0 OR id IN (1, 32767, 32768, 32769, 8589934592)").select(F.col("id").alias("node"))
+    with session.session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):  # as with very many tasks
+        named = near_duplicates._named_texts(texts, tasks)
+        named.explain()
+        assert "Exchange hashpartitioning(row" not in capsys.readouterr().out
+        wanted = texts.join(tasks, F.col("row") == F.col("node"), "left_semi")
+        assert _rows(named) == _rows(wanted) and named.count() > 15_000
+
+
 def test_many_short_similar_texts_are_verified_in_small_blocks(spark, monkeypatch):
     verify = near_duplicates._verify
 
