@@ -43,6 +43,7 @@ from brasa.schema import (
 from brasa.session import session_setting
 from brasa.sinks import stage_table
 
+REPAIR_MODES = ["off", "literal", "strict"]
 _CELL = ["_x", "_y", "_z"]
 _DONOR_FIELDS = ["km", "d_source_file", "d_line_no", "donor_row_id"] + [f"d_{m}" for m in MEASURES]
 
@@ -280,12 +281,12 @@ def repaired_detections(typed: DataFrame, mode: str = "strict", scope: list[str]
 
 def detections_by_mode(typed: DataFrame, scope: list[str] = DAILY_KEYS,
                        radius_km: float = REPAIR_RADIUS_KM) -> DataFrame:
-    """The rows of ``repaired_detections`` under all three modes, named in ``mode``, from one
-    search for donors."""
+    """The rows of ``repaired_detections`` under all three modes, from one search for donors. Each
+    row comes once and lists its modes in ``modes``."""
     valid, invalid = validity_split(typed.select(*TYPED_COLUMNS))
     repaired = spatial_repair(with_donors(valid, invalid, scope, radius_km))
     rows = union_valid_repaired(valid, repaired.drop("donor_row_id", "distance_km"))
-    modes = (F.when(F.col("origin") == "valid", F.array(*map(F.lit, ("off", "literal", "strict"))))
+    modes = (F.when(F.col("origin") == "valid", F.array(*map(F.lit, REPAIR_MODES)))
              .when(is_valid(), F.array(*map(F.lit, ("literal", "strict"))))
              .otherwise(F.array(F.lit("literal"))))
-    return rows.select(F.explode(modes).alias("mode"), *TYPED_COLUMNS)
+    return rows.select(modes.alias("modes"), *TYPED_COLUMNS)

@@ -44,6 +44,21 @@ def exact_mean(x: F.Column) -> F.Column:
     return F.try_divide(exact_sum(x), F.count(x))
 
 
+def _daily_values(sentinel: float, counted: F.Column | None = None) -> list[F.Column]:
+    """The daily values of a key group, from all of its detections or the ``counted`` ones."""
+    def of(x: F.Column) -> F.Column:
+        return x if counted is None else F.when(counted, x)
+
+    return [
+        F.coalesce(exact_sum(of(F.col("FRP"))), F.lit(0.0)).alias("FRP"),
+        exact_mean(of(_unmasked("RiscoFogo", sentinel))).alias("RiscoFogo"),
+        F.max(of(_unmasked("DiaSemChuva", sentinel))).alias("DiaSemChuva"),
+        exact_mean(of(_unmasked("Precipitacao", sentinel))).alias("Precipitacao"),
+        exact_mean(of(F.col("Latitude"))).alias("Latitude"),
+        exact_mean(of(F.col("Longitude"))).alias("Longitude"),
+    ]
+
+
 def daily_rollup(detections: DataFrame, keys: list[str] = DAILY_KEYS,
                  sentinel: float = SENTINEL) -> DataFrame:
     """One row per key group of detections.
@@ -54,15 +69,22 @@ def daily_rollup(detections: DataFrame, keys: list[str] = DAILY_KEYS,
     so equal inputs always give bit-equal daily values and ties stay ties. Groups with a NULL key or any NULL result are dropped.
     """
     keys = list(keys)
-    rolled = detections.groupBy(*keys).agg(
-        F.coalesce(exact_sum(F.col("FRP")), F.lit(0.0)).alias("FRP"),
-        exact_mean(_unmasked("RiscoFogo", sentinel)).alias("RiscoFogo"),
-        F.max(_unmasked("DiaSemChuva", sentinel)).alias("DiaSemChuva"),
-        exact_mean(_unmasked("Precipitacao", sentinel)).alias("Precipitacao"),
-        exact_mean(F.col("Latitude")).alias("Latitude"),
-        exact_mean(F.col("Longitude")).alias("Longitude"),
-    )
-    return rolled.dropna(how="any")
+    return detections.groupBy(*keys).agg(*_daily_values(sentinel)).dropna(how="any")
+
+
+def daily_rollup_by_mode(detections: DataFrame, modes: list[str], keys: list[str] = DAILY_KEYS,
+                         sentinel: float = SENTINEL) -> DataFrame:
+    """The ``daily_rollup`` under each of ``modes``, named in ``mode``, of the detections that
+    list it in their array ``modes``.
+
+    A key group is rolled up under all modes at once, so that a detection counts in several
+    without being copied for each.
+    """
+    keys = list(keys)
+    rolled = detections.groupBy(*keys).agg(F.array(*[
+        F.struct(F.lit(m).alias("mode"), *_daily_values(sentinel, F.array_contains("modes", m))) for m in modes]).alias("_modes"))
+    by_mode = rolled.select(*keys, F.inline("_modes"))
+    return by_mode.select("mode", *[c for c in by_mode.columns if c != "mode"]).dropna(how="any")
 
 
 def with_risk_category(daily: DataFrame, frp: str = "FRP") -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from brasa.operators import features as feat
 from brasa.operators import windows
 from brasa.operators.quality import with_validity
-from brasa.operators.repair import detections_by_mode, repaired_detections
+from brasa.operators.repair import REPAIR_MODES, detections_by_mode, repaired_detections
 from brasa.operators.rollup import (
     daily_rollup as _daily_rollup,
+    daily_rollup_by_mode,
     minmax_normalize as _minmax,
     monthly_history,
     namesake_municipalities as _namesakes,
@@ -145,7 +146,7 @@ def risk_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repair_mode_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily rows with risk class under the three repair modes, side by side."""
     rows = detections_by_mode(staged_typed(hotspots(spark, tables_dir)))
-    return with_risk_category(_daily_rollup(rows, ["mode", *DAILY_KEYS]))
+    return with_risk_category(daily_rollup_by_mode(rows, REPAIR_MODES))
 
 
 def daily_rollup_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from brasa.modeling.splits import temporal_splits
 from brasa.operators.prefix import sums_before
 from brasa.operators.repair import nearest_donors
 from brasa.operators.repeats import repeated_detections
-from brasa.operators.rollup import monthly_history
+from brasa.operators.rollup import daily_rollup, daily_rollup_by_mode, monthly_history
 from brasa.schema import DETECTION_COLUMNS
 
 
@@ -311,6 +311,25 @@ def test_a_repair_shuffles_each_side_once(spark, tables_dir, monkeypatch):
     assert found == {(r.row_id, r.donor_row_id, r.km) for r in matched.where("donor_row_id IS NOT NULL").collect()}
 
 
+def test_detections_are_not_copied_for_each_repair_mode(spark, tables_dir):
+    from brasa.plans.daily import repair_mode_comparison
+
+    plan = repair_mode_comparison(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")  # the plan is printed from its last step
+
+    pick = random.Random(3)
+    rows = spark.createDataFrame(
+        [(dt.date(2024, 1, pick.randrange(1, 9)), pick.choice(["A", "B", None]), pick.choice([["x"], ["x", "y"], ["y"], []]),
+          *[pick.choice([None, -999.0, 0.1, 2.0, 7.3]) for _ in range(6)]) for _ in range(60)],
+        "Data date, Municipio string, modes array<string>, FRP double, RiscoFogo double, DiaSemChuva double, "
+        "Precipitacao double, Latitude double, Longitude double")
+    each = [daily_rollup(rows.where(F.array_contains("modes", m))).select(F.lit(m).alias("mode"), "*") for m in "xy"]
+    wanted = each[0].union(each[1])
+    got = daily_rollup_by_mode(rows, ["x", "y"])
+    assert got.columns == wanted.columns and got.count() > 10
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, wanted.collect()))
+
+
 def test_plain_numbers_are_not_looked_up_by_character(spark):
     texts = ["1", "-5.25", "+.5", "5.", "1e5", "0x1p3", "0X1p3", "-0x1.8p1", "/5", "5/", "1-2", "+", ".", "5:", "\x015", "5\x01"]
     df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", decimal_or_null("t").alias("x"))
